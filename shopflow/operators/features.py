@@ -405,3 +405,23 @@ USER_FEATURES_SQL = _FEATURES_BODY_SQL.format(clean=CLEAN_EVENTS_SQL, keys="user
 USER_FEATURES_BY_SOURCE_SQL = _FEATURES_BODY_SQL.format(
     clean=CLEAN_EVENTS_SQL, keys="user_id, source", bkeys="user_id, source"
 )
+
+BUILD_USER_FEATURES_SQL = f"""
+WITH bs AS ({USER_FEATURES_BY_SOURCE_SQL})
+SELECT user_id,
+       CAST(sum(frequency) AS BIGINT) AS frequency,
+       sum(total_spend) AS total_spend,
+       avg(avg_price) AS avg_price,
+       avg(std_price) AS std_price,
+       min(min_price) AS min_price,
+       max(max_price) AS max_price,
+       max(last_month) AS last_month,
+       max(span_months) AS span_months,
+       avg(entropy_cat) AS entropy_cat,
+       first(top_brand ORDER BY frequency DESC, source) AS top_brand,
+       avg(brand_loyalty) AS brand_loyalty,
+       first(peak_hour ORDER BY source) AS peak_hour,
+       avg(weekend_ratio) AS weekend_ratio,
+       first(dominant_bucket ORDER BY frequency DESC, source) AS dominant_bucket
+FROM bs GROUP BY user_id
+"""

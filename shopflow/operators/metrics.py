@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.functions.columns import money, period_label, round_half_up
 from shopflow.operators.clean import CLEAN_EVENTS_SQL
@@ -255,6 +256,59 @@ def metrics_single_pass(clean: DataFrame) -> DataFrame:
     )
 
 
+METRICS_DOCUMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("revenue_by_brand", T.MapType(T.StringType(), T.DoubleType())),
+        T.StructField("count_by_category", T.MapType(T.StringType(), T.LongType())),
+        T.StructField(
+            "hourly_stats",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("hour", T.IntegerType()),
+                        T.StructField("count", T.LongType()),
+                        T.StructField("sum", T.DoubleType()),
+                        T.StructField("mean", T.DoubleType()),
+                    ]
+                )
+            ),
+        ),
+        T.StructField(
+            "monthly_stats",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("year", T.IntegerType()),
+                        T.StructField("month", T.IntegerType()),
+                        T.StructField("count", T.LongType()),
+                        T.StructField("sum", T.DoubleType()),
+                        T.StructField("mean", T.DoubleType()),
+                    ]
+                )
+            ),
+        ),
+        T.StructField(
+            "price_bucket_stats",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("price_bucket", T.StringType()),
+                        T.StructField("count", T.LongType()),
+                        T.StructField("mean", T.DoubleType()),
+                        T.StructField("std", T.DoubleType()),
+                        T.StructField("min", T.DoubleType()),
+                        T.StructField("max", T.DoubleType()),
+                    ]
+                )
+            ),
+        ),
+        T.StructField("total_events", T.LongType()),
+        T.StructField("total_revenue", T.DoubleType()),
+        T.StructField("unique_users", T.LongType()),
+        T.StructField("unique_products", T.LongType()),
+    ]
+)
+
 METRICS_DOCUMENT_DDL = (
     "revenue_by_brand map<string,double>, count_by_category map<string,bigint>, "
     "hourly_stats array<struct<hour:int,count:bigint,sum:double,mean:double>>, "
@@ -265,13 +319,18 @@ METRICS_DOCUMENT_DDL = (
 
 
 def metrics_document_from_groups(
-    groups: DataFrame, top_brands_k: int = TOP_BRANDS_K, top_categories_k: int = TOP_CATEGORIES_K
+    groups: DataFrame,
+    top_brands_k: int = TOP_BRANDS_K,
+    top_categories_k: int = TOP_CATEGORIES_K,
+    distinct: DataFrame | None = None,
 ) -> DataFrame:
     """Assemble the one-row metrics document from the output of ``metric_groups``.
 
     ``groups`` should be materialized (it is read by several branches).  Each
     branch is bounded: top-k lists, 24 hours, the observed months, 3 bands and
     single counts; they are unioned and folded by one global aggregate.
+    ``distinct`` optionally gives ``unique_users`` and ``unique_products`` in
+    one row; otherwise they are the sizes of the user and product groups.
     """
 
     def part(gname: str) -> DataFrame:
@@ -286,9 +345,14 @@ def metrics_document_from_groups(
         part("month").select(F.struct("year", "month", "n", "s").alias("m")),
         part("price_bucket").select(F.struct("price_bucket", "n", "s", "sd", "lo", "hi").alias("p")),
         part("total").select(F.col("n").alias("total_events"), F.col("s").alias("total_s")),
-        part("user").agg(F.count(F.lit(1)).alias("unique_users")),
-        part("product").agg(F.count(F.lit(1)).alias("unique_products")),
     ]
+    if distinct is None:
+        pieces += [
+            part("user").agg(F.count(F.lit(1)).alias("unique_users")),
+            part("product").agg(F.count(F.lit(1)).alias("unique_products")),
+        ]
+    else:
+        pieces.append(distinct.select("unique_users", "unique_products"))
     u = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), pieces)
     folded = u.agg(
         F.collect_list("b").alias("b"),

@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 from shopflow.operators import clean as C
 from shopflow.operators import features as U
 from shopflow.operators import metrics as M
+from shopflow.functions.columns import money
+from shopflow.plans.features_stage import build_user_features as stage_two
+from shopflow.plans.ingest import ingest_events, reingest_sources
+from shopflow.streaming.incremental import finish_state, fold_sources
+from shopflow.session import scratch_path
+from shopflow.sources.metrics_store import read_metrics_document, write_metrics_document
+from shopflow.sources.parquet_store import read_clean_events, write_clean_events
 from shopflow.sources.tables import read_shop_events
 
 
@@ -91,8 +98,62 @@ def metrics_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.metrics_single_pass(_clean(spark, data_dir))
 
 
-def metrics_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.metrics_document(_clean(spark, data_dir))
+def metrics_document(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The metrics document, written as JSON and read back with its declared schema."""
+    path = out_path or scratch_path(spark, "metrics-document")
+    write_metrics_document(M.metrics_document(_clean(spark, data_dir)), path)
+    return read_metrics_document(spark, path)
+
+
+def clean_parquet_sink(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Clean events written as Parquet with one folder per source, read back from the folder."""
+    path = out_path or scratch_path(spark, "clean-events")
+    write_clean_events(_clean(spark, data_dir), path)
+    return read_clean_events(spark, path)
+
+
+def ingest_shop_events(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stage 1 on the typed event table; returns the clean rows read back from the written table."""
+    root = out_root or scratch_path(spark, "ingest")
+    result = ingest_events(spark, read_shop_events(spark, data_dir), root)
+    return read_clean_events(spark, result.layout.clean)
+
+
+def build_user_features(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stage 1 then stage 2: per-source features merged per user, written as the user feature table."""
+    root = out_root or scratch_path(spark, "features-job")
+    result = ingest_events(spark, read_shop_events(spark, data_dir), f"{root}/ingest", write_metrics=False)
+    return stage_two(spark, result.layout.clean, f"{root}/user_features", method="by_source")
+
+
+def rerun_one_source(
+    spark: SparkSession, data_dir: str, source: str = "2019-Nov.csv", out_root: str | None = None
+) -> DataFrame:
+    """A full ingest followed by a re-ingest of one source, as after a corrected export arrives.
+
+    The re-ingest replaces only that source's partition; returns events and
+    revenue per source of the written clean table.
+    """
+    root = out_root or scratch_path(spark, "ingest-rerun")
+    raw = read_shop_events(spark, data_dir)
+    ingest_events(spark, raw, root, write_metrics=False)
+    result = reingest_sources(spark, raw, root, [source])
+    return source_totals(read_clean_events(spark, result.layout.clean))
+
+
+def incremental_metrics(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
+    """Fold each source's clean rows into the saved metrics state as one batch, then finish it."""
+    state = state_path or scratch_path(spark, "metrics-state")
+    fold_sources(_clean(spark, data_dir), state)
+    return finish_state(spark, state)
+
+
+def source_totals(clean: DataFrame) -> DataFrame:
+    """Events and revenue (cents, halves up) per source of a clean table."""
+    return clean.groupBy("source").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.round(F.sum(money("price")), 2).cast("double").alias("revenue"),
+    )
 
 
 def leading_brand(clean: DataFrame) -> DataFrame:
@@ -175,3 +236,10 @@ SELECT CAST(count(*) AS BIGINT) AS total_events,
        CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users
 FROM clean WHERE brand IN (SELECT brand FROM b) AND price_bucket = 'mid'
 """
+
+SOURCE_TOTALS_SQL = f"""
+WITH clean AS ({C.CLEAN_EVENTS_SQL})
+SELECT source, CAST(count(*) AS BIGINT) AS events,
+       CAST(round(sum(CAST(price AS DECIMAL(18,6))), 2) AS DOUBLE) AS revenue
+FROM clean GROUP BY source
+"""

@@ -12,6 +12,8 @@ from shopflow.operators import reports as RP
 from shopflow.operators import segments as S
 from shopflow.operators import vectors as V
 from shopflow.schema import MODEL_FEATURES, N_SEGMENTS
+from shopflow.plans.segment_stage import segment_profiles
+from shopflow.session import scratch_path
 from shopflow.sources.tables import read_profiles
 
 
@@ -63,6 +65,12 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.approx_feature_quantiles(read_profiles(spark, data_dir))
 
 
+def segment_users(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stage 3 on the saved profiles: segments of the sampled users, with all outputs written."""
+    root = out_root or scratch_path(spark, "segmentation")
+    return segment_profiles(spark, read_profiles(spark, data_dir), root)
+
+
 def segment_reports(profiles: DataFrame, labels: DataFrame, k: int = N_SEGMENTS) -> dict[str, DataFrame]:
     """Every per-segment report table for the given labels, z-scores fitted on all users."""
     z = V.standardize(V.impute_median(profiles))
