@@ -365,8 +365,14 @@ def metrics_document_from_groups(
         F.max("unique_users").alias("unique_users"),
         F.max("unique_products").alias("unique_products"),
     )
-    hours = F.map_from_entries(F.transform("h", lambda x: F.struct(x["hour"], x)))
-    bands = F.map_from_entries(F.transform("p", lambda x: F.struct(x["price_bucket"], x)))
+    folded = folded.withColumns(
+        {
+            "hm": F.map_from_entries(F.transform("h", lambda x: F.struct(x["hour"], x))),
+            "bm": F.map_from_entries(F.transform("p", lambda x: F.struct(x["price_bucket"], x))),
+        }
+    )
+    hours = F.col("hm")
+    bands = F.col("bm")
 
     def hour_entry(i: Column) -> Column:
         e = F.try_element_at(hours, i)

@@ -38,19 +38,14 @@ def _centroids(assigned: DataFrame, dim: int) -> list[tuple[int, list[float]]]:
     return sorted((r["segment"], [r[f"c{i}"] for i in range(dim)]) for r in rows)
 
 
-def _nearest(v: Column, centres: list[tuple[int, list[float]]], own: Column | None = None) -> Column:
-    """Segment of the nearest centre; the current segment is kept unless another is strictly nearer."""
-    dists = {seg: _sq_dist(v, c) for seg, c in centres}
-    best = F.struct(F.lit(float("inf")).alias("d"), F.lit(-1).alias("s"))
-    for seg, d in dists.items():
-        best = F.when(d < best["d"], F.struct(d.alias("d"), F.lit(seg).alias("s"))).otherwise(best)
-    if own is None:
-        return best["s"]
-    own_d = F.lit(None).cast("double")
-    for seg, d in dists.items():
-        own_d = F.when(own == F.lit(seg), d).otherwise(own_d)
-    keep = own_d <= best["d"] * F.lit(1.0 + 1e-12)
-    return F.when(keep, own).otherwise(best["s"])
+def _nearest_from(dists: Column, segs: list[int], own: Column) -> Column:
+    best_d = F.array_min(dists)
+    best = F.lit(None).cast("int")
+    for i in reversed(range(len(segs))):
+        best = F.when(dists.getItem(i) == best_d, F.lit(segs[i])).otherwise(best)
+    own_pos = F.array_position(F.array(*[F.lit(x) for x in segs]), own).cast("int")
+    own_d = F.when(own_pos > 0, F.element_at(dists, own_pos))
+    return F.when(own_d <= best_d * F.lit(1.0 + 1e-12), own).otherwise(best)
 
 
 def kmeans_segments(
@@ -77,7 +72,12 @@ def kmeans_segments(
         assigned = model.transform(data).select("user_id", "features", F.col("segment").cast("int"))
         for _ in range(refine_iter):
             centres = _centroids(assigned, dim)
-            moved = assigned.withColumn("next", _nearest(F.col("features"), centres, F.col("segment"))).persist()
+            moved = (
+                assigned.withColumn("_d", F.array(*[_sq_dist(F.col("features"), c) for _, c in centres]))
+                .withColumn("next", _nearest_from(F.col("_d"), [seg for seg, _ in centres], F.col("segment")))
+                .drop("_d")
+                .persist()
+            )
             cached.append(moved)
             changed = moved.where(F.col("next") != F.col("segment")).count()
             assigned = moved.select("user_id", "features", F.col("next").alias("segment"))

@@ -124,31 +124,42 @@ def sampled_vectors(
     return feature_vectors(z, features).join(sample, "user_id")
 
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-
-
 def pairwise_cosine(vectors: DataFrame, max_users: int = SAMPLE_SIZE, extra: Sequence[str] = ()) -> DataFrame:
     """Cosine of every ordered pair of the given users (diagonal included), clamped to [-1, 1].
 
     The output has n * n rows, so the number of users is checked against
-    ``max_users`` first; the right side (at most ``max_users`` vectors of eight
-    doubles) is broadcast and each task pairs its slice of the left side with
-    it.  Raise ``max_users`` only deliberately.
+    ``max_users`` first; the right side (at most ``max_users`` vectors) is
+    broadcast and each task pairs its slice of the left side with it.  Unit
+    vectors are unpacked into one column per dimension, so the dot product is
+    plain arithmetic inside generated code.  Raise ``max_users`` only
+    deliberately.
     """
     n = vectors.count()
     if n > max_users:
         raise ValueError(f"all-pairs similarity over {n} users exceeds max_users={max_users}")
-    units = l2_normalize(vectors.select("user_id", "features", *extra), "features", "unit")
+    first = vectors.select(F.size("features").alias("d")).head(1)
+    dim = int(first[0]["d"]) if first else len(MODEL_FEATURES)
+    units = l2_normalize(vectors.select("user_id", "features"), "features", "unit")
     if extra:
         units = units.join(vectors.select("user_id", *extra), "user_id")
-    left = units.select(F.col("user_id").alias("user_a"), F.col("unit").alias("ua"), *[F.col(e).alias(f"{e}_a") for e in extra])
-    right = units.select(F.col("user_id").alias("user_b"), F.col("unit").alias("ub"), *[F.col(e).alias(f"{e}_b") for e in extra])
-    pairs = left.crossJoin(F.broadcast(right))
-    nonzero = F.exists("ua", lambda x: x != F.lit(0.0))
+
+    def side(tag: str) -> DataFrame:
+        return units.select(
+            F.col("user_id").alias(f"user_{tag}"),
+            *[F.col("unit").getItem(i).alias(f"{tag}{i}") for i in range(dim)],
+            *[F.col(e).alias(f"{e}_{tag}") for e in extra],
+        )
+
+    pairs = side("a").crossJoin(F.broadcast(side("b")))
+    dot = F.lit(0.0)
+    for i in range(dim):
+        dot = dot + F.col(f"a{i}") * F.col(f"b{i}")
+    nonzero = F.lit(False)
+    for i in range(dim):
+        nonzero = nonzero | (F.col(f"a{i}") != F.lit(0.0))
     cos = F.when(
         F.col("user_a") == F.col("user_b"), F.when(nonzero, F.lit(1.0)).otherwise(F.lit(0.0))
-    ).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), _dot(F.col("ua"), F.col("ub")))))
+    ).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), dot)))
     cols = ["user_a", "user_b"] + [f"{e}_a" for e in extra] + [f"{e}_b" for e in extra]
     return pairs.select(*cols, cos.alias("cosine"))
 
