@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.columns import round_half_up, segment_label
 from shopflow.schema import HISTOGRAM_BINS, MODEL_FEATURES, N_SEGMENTS
+from shopflow.operators.quantiles import exact_quantiles
 from shopflow.operators.vectors import model_features
 
 # Numeric columns of the user profile, described by describe_features.
@@ -58,19 +59,16 @@ def _feature_values(profiles: DataFrame, labels: DataFrame, feature: str) -> Dat
 def segment_box_stats(profiles: DataFrame, labels: DataFrame, feature: str = "total_spend") -> DataFrame:
     """Box-plot data per segment: count, min, interpolated quartiles and max of one raw feature."""
     vals = _feature_values(profiles, labels, feature).where(F.col("value").isNotNull())
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (
-        vals.groupBy("segment")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("min"), q.alias("q"), F.max("value").alias("max"))
-        .select(
-            "segment",
-            "n",
-            "min",
-            F.col("q").getItem(0).alias("q1"),
-            F.col("q").getItem(1).alias("median"),
-            F.col("q").getItem(2).alias("q3"),
-            "max",
-        )
+    q = exact_quantiles(vals, ["segment"], "value", [0.25, 0.5, 0.75])
+    ends = vals.groupBy("segment").agg(F.min("value").alias("min"), F.max("value").alias("max"))
+    return q.join(ends, "segment").select(
+        "segment",
+        "n",
+        "min",
+        F.col("q0").alias("q1"),
+        F.col("q1").alias("median"),
+        F.col("q2").alias("q3"),
+        "max",
     )
 
 
@@ -124,17 +122,18 @@ def describe_features(profiles: DataFrame, columns: Sequence[str] = NUMERIC_PROF
         *[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c) for c in columns]
     )
     long = vals.unpivot([], list(columns), "column", "value").where(F.col("value").isNotNull())
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return long.groupBy("column").agg(
+    moments = long.groupBy("column").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.getItem(0).alias("p25"),
-        q.getItem(1).alias("p50"),
-        q.getItem(2).alias("p75"),
         F.max("value").alias("max"),
     )
+    q = exact_quantiles(long, ["column"], "value", [0.25, 0.5, 0.75])
+    return moments.join(q.drop("n"), "column").select(
+        "column", "count", "mean", "std", "min",
+        F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max",
+    )
 
 
 def approx_feature_quantiles(

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.operators.quantiles import exact_quantiles
 from shopflow.schema import MODEL_FEATURES, SAMPLE_SIZE, SEED
 
 ZERO_NORM = 1e-10
@@ -27,9 +28,15 @@ def model_features(profiles: DataFrame, features: Sequence[str] = MODEL_FEATURES
 
 
 def feature_medians(profiles: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> dict[str, float | None]:
-    """Exact (interpolated) median of each feature over the users that have it."""
-    row = model_features(profiles, features).agg(*[F.median(c).alias(c) for c in features]).first()
-    return {c: row[c] for c in features}
+    """Exact (interpolated) median of each feature over the users that have it.
+
+    Computed per feature with ``exact_quantiles`` (bounded memory per task);
+    only the eight medians reach the driver.
+    """
+    long = model_features(profiles, features).unpivot(["user_id"], list(features), "feature", "value")
+    rows = exact_quantiles(long, ["feature"], "value", [0.5]).collect()
+    found = {r["feature"]: r["q0"] for r in rows}
+    return {c: found.get(c) for c in features}
 
 
 def impute_median(

@@ -62,6 +62,11 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.kpi_summary(_clean(spark, data_dir))
 
 
+def purchase_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five headline figures over purchase events only (the default counts every event type)."""
+    return M.kpi_summary(C.clean_events(read_shop_events(spark, data_dir), event_types=["purchase"]))
+
+
 def revenue_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.revenue_by_brand(_clean(spark, data_dir))
 
@@ -243,3 +248,7 @@ SELECT source, CAST(count(*) AS BIGINT) AS events,
        CAST(round(sum(CAST(price AS DECIMAL(18,6))), 2) AS DOUBLE) AS revenue
 FROM clean GROUP BY source
 """
+
+PURCHASE_KPI_SUMMARY_SQL = M.KPI_SUMMARY_SQL.replace(
+    "FROM shop_events", "FROM (SELECT * FROM shop_events WHERE event_type = 'purchase') AS shop_events"
+)

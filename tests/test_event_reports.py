@@ -20,6 +20,7 @@ CASES = [
     (R.event_totals, M.EVENT_TOTALS_SQL, 0.0),
     (R.distinct_counts, M.DISTINCT_COUNTS_SQL, 0.0),
     (R.kpi_summary, M.KPI_SUMMARY_SQL, 0.0),
+    (R.purchase_kpi_summary, R.PURCHASE_KPI_SUMMARY_SQL, 0.0),
     (R.revenue_by_brand, M.REVENUE_BY_BRAND_SQL, 0.0),
     (R.count_by_category, M.COUNT_BY_CATEGORY_SQL, 0.0),
     (R.top_brands, M.TOP_BRANDS_SQL, 0.0),

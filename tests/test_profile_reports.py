@@ -226,3 +226,30 @@ def test_attach_and_filter_segments(spark):
     assert sorted(r["user_id"] for r in att.collect()) == [2, 4]
     assert [r["user_id"] for r in S.filter_segment(att, 3).collect()] == [4]
     assert S.filter_segment(att, None).count() == 2
+
+
+def test_exact_quantiles_match_percentile(spark):
+    import random
+
+    from shopflow.operators.quantiles import exact_quantiles
+
+    rng = random.Random(7)
+    rows = []
+    for g in range(3):
+        for _ in range(5000 + 1000 * g):
+            # Heavy ties at small values, a long continuous tail, and some nulls.
+            v = rng.choice([1.0, 1.0, 2.0, None]) if rng.random() < 0.4 else round(rng.expovariate(0.01), 3)
+            rows.append((g, v))
+    rows.append((3, 42.0))
+    df = spark.createDataFrame(rows, "g int, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, accuracy=200).collect()}
+    want = {
+        r["g"]: r
+        for r in df.groupBy("g").agg(F.count("v").alias("n"), F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("p")).collect()
+    }
+    assert set(got) == set(want)
+    for g, w in want.items():
+        assert got[g]["n"] == w["n"]
+        for j in range(len(probs)):
+            assert got[g][f"q{j}"] == pytest.approx(w["p"][j], rel=1e-12, abs=1e-12), (g, probs[j])
