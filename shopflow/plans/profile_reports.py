@@ -131,3 +131,39 @@ DESCRIBE_FEATURES_SQL = " UNION ALL ".join(
 FROM (SELECT CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS v FROM profile_snapshots)"""
     for c in RP.NUMERIC_PROFILE_COLUMNS
 )
+
+_SAMPLED_UNITS_SQL = f"""
+v AS ({_VALUES_SQL}),
+m AS (SELECT {", ".join(f"median({c}) AS {c}" for c in MODEL_FEATURES)} FROM v),
+s AS ({SAMPLE_USERS_SQL}),
+i AS (
+  SELECT v.user_id, s.rank, {", ".join(f"coalesce(v.{c}, m.{c}) AS {c}" for c in MODEL_FEATURES)}
+  FROM v JOIN s USING (user_id) CROSS JOIN m
+),
+st AS (SELECT {", ".join(f"avg({c}) AS {c}_m, stddev_pop({c}) AS {c}_s" for c in MODEL_FEATURES)} FROM i),
+z AS (
+  SELECT i.user_id, i.rank,
+         [{", ".join(f"CASE WHEN st.{c}_s = 0 THEN 0.0 ELSE (i.{c} - st.{c}_m) / st.{c}_s END" for c in MODEL_FEATURES)}]::DOUBLE[] AS f
+  FROM i CROSS JOIN st
+),
+n AS (SELECT user_id, rank, f, sqrt(list_sum(list_transform(f, lambda x: x * x))) AS norm FROM z),
+u AS (
+  SELECT user_id, rank, norm,
+         CASE WHEN norm < 1e-10 THEN list_transform(f, lambda x: 0.0) ELSE list_transform(f, lambda x: x / norm) END AS unit
+  FROM n
+)"""
+
+_PAIR_COSINE_SQL = """CASE WHEN a.user_id = b.user_id THEN (CASE WHEN a.norm >= 1e-10 THEN 1.0 ELSE 0.0 END)
+            ELSE greatest(-1.0, least(1.0, list_dot_product(a.unit, b.unit))) END"""
+
+COSINE_SIMILARITY_SQL = f"""
+WITH {_SAMPLED_UNITS_SQL}
+SELECT a.user_id AS user_a, b.user_id AS user_b, {_PAIR_COSINE_SQL} AS cosine
+FROM u a CROSS JOIN u b
+"""
+
+SIMILARITY_BLOCK_SQL = f"""
+WITH {_SAMPLED_UNITS_SQL}
+SELECT a.user_id AS user_a, b.user_id AS user_b, a.rank AS rank_a, b.rank AS rank_b, {_PAIR_COSINE_SQL} AS cosine
+FROM u a CROSS JOIN u b WHERE a.rank <= 100 AND b.rank <= 100
+"""

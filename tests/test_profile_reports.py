@@ -23,6 +23,7 @@ CASES = [
     (P.l2_normalize, P.L2_NORMALIZE_SQL),
     (P.sample_users, P.SAMPLE_USERS_SQL),
     (P.describe_features, P.DESCRIBE_FEATURES_SQL),
+    (P.similarity_block, P.SIMILARITY_BLOCK_SQL),
 ]
 
 
