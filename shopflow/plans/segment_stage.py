@@ -90,3 +90,23 @@ def segment_users(
     """Stage 3 from the written user feature table."""
     profiles = read_user_features(spark, features_path)
     return segment_profiles(spark, profiles, out_root, metrics_path, sample_size, seed, k)
+
+
+def read_segmentation(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
+    """Reload the segment, similarity and segment-statistics tables written by stage 3.
+
+    The similarity table is absent when stage 3 ran over more users than the
+    pairwise bound allows; it is then left out of the result.
+    """
+    from pyspark.errors import AnalysisException
+
+    layout = SegmentLayout(out_root)
+    out = {
+        "segments": spark.read.parquet(layout.segments),
+        "segment_stats": spark.read.parquet(layout.segment_stats),
+    }
+    try:
+        out["similarity"] = spark.read.parquet(layout.similarity)
+    except AnalysisException:
+        pass
+    return out

@@ -232,3 +232,27 @@ def test_run_all_stages_by_stage_equals_one_run(spark, sf0001):
     assert summary["n_segments"] == 5 and summary["users_segmented"] == min(2048, spark.read.parquet(a["features"]).count())
     doc = spark.read.json(f"{a['ingest']}/metrics").collect()[0]
     assert doc["users_segmented"] == summary["users_segmented"] and len(doc["feature_names"]) == 8
+
+
+def test_segmentation_outputs_roundtrip(spark, sf0001):
+    from shopflow.plans.segment_stage import read_segmentation, segment_profiles
+    from shopflow.sources.tables import read_profiles
+
+    root = tempfile.mkdtemp(prefix="seg-")
+    profiles = read_profiles(spark, sf0001)
+    segments = segment_profiles(spark, profiles, root)
+    out = read_segmentation(spark, root)
+    n = profiles.count()
+    assert out["segments"].count() == n == segments.count()
+    assert out["similarity"].count() == n * n
+    assert out["segment_stats"].count() == 5 * 8
+    sizes = out["segment_stats"].where(F.col("feature") == "frequency").agg(F.sum("n")).first()[0]
+    assert sizes == n
+
+
+def test_command_line_runs_one_stage(spark, sf0001):
+    from shopflow.__main__ import main
+
+    root = _write_exports(sf0001)
+    work = tempfile.mkdtemp(prefix="cli-")
+    assert main(["--csv-root", root, "--work-root", work, "--phase", "ingest"]) == 0
