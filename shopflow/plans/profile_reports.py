@@ -66,9 +66,13 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_users(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Stage 3 on the saved profiles: segments of the sampled users, with all outputs written."""
+    """Stage 3 on the saved profiles: segments of the sampled users, with all outputs written.
+
+    The user count, segment count and feature names go into the metrics
+    document below ``out_root``.
+    """
     root = out_root or scratch_path(spark, "segmentation")
-    return segment_profiles(spark, read_profiles(spark, data_dir), root)
+    return segment_profiles(spark, read_profiles(spark, data_dir), root, metrics_path=f"{root.rstrip('/')}/metrics")
 
 
 def segment_reports(profiles: DataFrame, labels: DataFrame, k: int = N_SEGMENTS) -> dict[str, DataFrame]:

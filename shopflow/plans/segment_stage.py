@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import segments as S
 from shopflow.operators import vectors as V
 from shopflow.schema import MODEL_FEATURES, N_SEGMENTS, SAMPLE_SIZE, SEED
+from shopflow.session import materialize
 from shopflow.sources.metrics_store import upsert_metrics
 from shopflow.sources.parquet_store import read_user_features
 
@@ -56,7 +57,8 @@ def segment_profiles(
     else:
         sample = V.sample_users(profiles, sample_size, seed)
         chosen = profiles.join(F.broadcast(sample.select("user_id")), "user_id", "left_semi")
-    z = V.standardize(V.impute_median(chosen, MODEL_FEATURES, medians))
+    # The z-scores feed k-means, the pairwise similarities and the statistics: computed once.
+    z = materialize(V.standardize(V.impute_median(chosen, MODEL_FEATURES, medians)))
     vectors = V.feature_vectors(z)
     segments = S.kmeans_segments(vectors, k=k, seed=seed)
     segments.write.mode("overwrite").parquet(layout.segments)

@@ -256,3 +256,13 @@ def test_command_line_runs_one_stage(spark, sf0001):
     root = _write_exports(sf0001)
     work = tempfile.mkdtemp(prefix="cli-")
     assert main(["--csv-root", root, "--work-root", work, "--phase", "ingest"]) == 0
+
+
+def test_segment_users_records_its_summary(spark, sf0001):
+    from shopflow.plans.profile_reports import segment_users
+
+    root = tempfile.mkdtemp(prefix="seg-doc-") + "/out"
+    seg = segment_users(spark, sf0001, out_root=root)
+    doc = spark.read.json(f"{root}/metrics").collect()[0]
+    assert doc["users_segmented"] == seg.count() and doc["n_segments"] == 5
+    assert list(doc["feature_names"])[0] == "frequency" and len(doc["feature_names"]) == 8
