@@ -147,10 +147,19 @@ def rerun_one_source(
 
 
 def incremental_metrics(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
-    """Fold each source's clean rows into the saved metrics state as one batch, then finish it."""
+    """Fold each source's clean rows into the saved metrics state as one batch, then finish it.
+
+    The clean rows are cached while the sources are folded one after another,
+    so the raw table is read once; the finished document depends only on the
+    stored state.
+    """
     state = state_path or scratch_path(spark, "metrics-state")
-    fold_sources(_clean(spark, data_dir), state)
-    return finish_state(spark, state)
+    clean = _clean(spark, data_dir).persist()
+    try:
+        fold_sources(clean, state)
+        return finish_state(spark, state)
+    finally:
+        clean.unpersist()
 
 
 def source_totals(clean: DataFrame) -> DataFrame:
