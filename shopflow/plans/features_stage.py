@@ -1,8 +1,8 @@
 """Stage 2: clean events to the user feature table.
 
-``method="by_source"`` (the default, as the batch job has always run)
-computes the features per user and source file and merges them with fixed
-rules; ``method="exact"`` computes them once over all of a user's events.
+``method="by_source"`` (the default, so profiles stay comparable with
+those already saved) computes the features per user and source file and
+merges them with fixed rules; ``method="exact"`` computes them once over all of a user's events.
 Only the columns the features need are read from the clean table.
 """
 

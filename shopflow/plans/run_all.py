@@ -37,8 +37,8 @@ def run_all_stages(
 ) -> DataFrame:
     """Run the selected stages in order and return the job summary row.
 
-    Like the batch runner it replaces, the job checks that CSV exports exist
-    before any stage runs, and fails when there is none.
+    The job checks that CSV exports exist before any stage runs, and fails
+    when there is none.
     """
     from shopflow.sources.csv_exports import choose_exports
 
