@@ -157,7 +157,9 @@ def pairwise_cosine(vectors: DataFrame, max_users: int = SAMPLE_SIZE, extra: Seq
             *[F.col(e).alias(f"{e}_{tag}") for e in extra],
         )
 
-    pairs = side("a").crossJoin(F.broadcast(side("b")))
+    # The left side (at most max_users rows) is spread over the cluster so the n * n pairs are built in parallel.
+    parallelism = vectors.sparkSession.sparkContext.defaultParallelism
+    pairs = side("a").repartition(max(1, min(parallelism, n))).crossJoin(F.broadcast(side("b")))
     dot = F.lit(0.0)
     for i in range(dim):
         dot = dot + F.col(f"a{i}") * F.col(f"b{i}")
