@@ -3,8 +3,9 @@
 Single metrics are plain hash aggregates (partial aggregation on the map side,
 so a hot brand or hour never lands whole in one task).  ``metric_groups``
 computes every grouping of the metrics document from one scan with
-``GROUPING SETS``; the distinct users and products are the sizes of two extra
-grouping sets, so even the exact distinct counts come from that one pass.
+``GROUPING SETS``; it can also give the distinct users and products as the
+sizes of two extra grouping sets, though the document counts them with a
+narrow two-column distinct aggregation instead.
 """
 
 from __future__ import annotations
@@ -223,30 +224,6 @@ def metric_groups(clean: DataFrame, with_ids: bool = True) -> DataFrame:
     )
 
 
-def metric_summary(clean: DataFrame) -> DataFrame:
-    """``metric_groups`` with each id grouping collapsed into one row holding its distinct count.
-
-    The user and product groups (one row per distinct id) are folded by a
-    second aggregation whose map-side partial step reduces them to one row per
-    partition, so only the small summary (brands, categories, hours, months,
-    bands, totals and two counts) leaves the aggregation.
-    """
-    g = metric_groups(clean, with_ids=True)
-    ids = F.col("gid").isin(grouping_id_of("user"), grouping_id_of("product"))
-    keys = [F.when(~ids, F.col(c)).alias(c) for c in GROUP_COLUMNS]
-    return (
-        g.select("gid", *keys, "n", "s", "sd", "lo", "hi")
-        .groupBy("gid", *GROUP_COLUMNS)
-        .agg(
-            F.when(F.first(ids), F.count(F.lit(1))).otherwise(F.sum("n")).alias("n"),
-            F.sum("s").alias("s"),
-            F.max("sd").alias("sd"),
-            F.min("lo").alias("lo"),
-            F.max("hi").alias("hi"),
-        )
-    )
-
-
 def metrics_single_pass(clean: DataFrame) -> DataFrame:
     """All global groupings (total, brand, category, hour, month, band) from one pass.
 
@@ -354,8 +331,8 @@ def metrics_document_from_groups(
     branch is bounded: top-k lists, 24 hours, the observed months, 3 bands and
     single counts; they are unioned and folded by one global aggregate.
     ``distinct`` optionally gives ``unique_users`` and ``unique_products`` in
-    one row; otherwise they are read from the collapsed id groups of
-    ``metric_summary``.
+    one row; otherwise they are the sizes of the user and product groups of
+    ``metric_groups(with_ids=True)``.
     """
 
     def part(gname: str) -> DataFrame:
@@ -372,10 +349,9 @@ def metrics_document_from_groups(
         part("total").select(F.col("n").alias("total_events"), F.col("s").alias("total_s")),
     ]
     if distinct is None:
-        # In a summary from metric_summary the id groups are one row each holding the distinct count.
         pieces += [
-            part("user").select(F.col("n").alias("unique_users")),
-            part("product").select(F.col("n").alias("unique_products")),
+            part("user").agg(F.count(F.lit(1)).alias("unique_users")),
+            part("product").agg(F.count(F.lit(1)).alias("unique_products")),
         ]
     else:
         pieces.append(distinct.select("unique_users", "unique_products"))
@@ -453,14 +429,16 @@ def metrics_document(
 ) -> DataFrame:
     """The stage 1 metrics document as one row of maps, lists and totals.
 
-    The groupings are computed in one pass (``metric_summary``), the small
-    summary is materialized once in the shared checkpoint folder, then folded
-    into the document.
+    The groupings are computed in one pass (``metric_groups``) and the small
+    result is materialized once in the shared checkpoint folder.  The exact
+    distinct users and products come from a separate aggregation that reads
+    only the two id columns, so the wide price moments never travel with one
+    row per user.
     """
     from shopflow.session import materialize
 
-    groups = materialize(metric_summary(clean))
-    return metrics_document_from_groups(groups, top_brands_k, top_categories_k)
+    groups = materialize(metric_groups(clean, with_ids=False))
+    return metrics_document_from_groups(groups, top_brands_k, top_categories_k, distinct=distinct_counts(clean))
 
 
 # Reference SQL (DuckDB) over the clean rows; ``clean`` is CLEAN_EVENTS_SQL.
