@@ -75,6 +75,19 @@ def segment_users(spark: SparkSession, data_dir: str, out_root: str | None = Non
     return segment_profiles(spark, read_profiles(spark, data_dir), root, metrics_path=f"{root.rstrip('/')}/metrics")
 
 
+def segment_all_users(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stage 3 over every saved profile instead of a sample; z-scores are fitted on all users.
+
+    The all-pairs similarity table is not built (it would grow with the
+    square of the user count); segments and segment statistics are written.
+    """
+    root = out_root or scratch_path(spark, "segmentation-all")
+    return segment_profiles(
+        spark, read_profiles(spark, data_dir), root, metrics_path=f"{root.rstrip('/')}/metrics",
+        sample_size=None, max_similarity_users=0,
+    )
+
+
 def segment_reports(profiles: DataFrame, labels: DataFrame, k: int = N_SEGMENTS) -> dict[str, DataFrame]:
     """Every per-segment report table for the given labels, z-scores fitted on all users."""
     z = V.standardize(V.impute_median(profiles))

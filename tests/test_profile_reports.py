@@ -253,3 +253,21 @@ def test_exact_quantiles_match_percentile(spark):
         assert got[g]["n"] == w["n"]
         for j in range(len(probs)):
             assert got[g][f"q{j}"] == pytest.approx(w["p"][j], rel=1e-12, abs=1e-12), (g, probs[j])
+
+
+def test_segment_all_users_converged(spark, sf001):
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="seg-all-") + "/out"
+    seg = P.segment_all_users(spark, sf001, out_root=root).toPandas()
+    vecs = P.feature_vectors(spark, sf001).toPandas()
+    df = vecs.merge(seg, on="user_id")
+    assert len(seg) == len(vecs) == len(df)
+    x = np.stack(df["features"].to_numpy())
+    labels = df["segment"].to_numpy()
+    cents = {s: x[labels == s].mean(axis=0) for s in np.unique(labels)}
+    for i in range(len(x)):
+        own = np.linalg.norm(x[i] - cents[labels[i]])
+        assert own <= min(np.linalg.norm(x[i] - c) for c in cents.values()) * (1 + 1e-9) + 1e-12
+    doc = spark.read.json(f"{root}/metrics").collect()[0]
+    assert doc["users_segmented"] == len(seg)
