@@ -149,14 +149,65 @@ def user_feature_counts(clean: DataFrame, keys: Sequence[str] = ("user_id",)) ->
     )
 
 
-def user_features(clean: DataFrame, keys: Sequence[str] = ("user_id",), rounded: bool = True) -> DataFrame:
+def _narrow_user_features(clean: DataFrame, keys: list[str]) -> DataFrame:
+    """Same aggregates as the single pass, from two aggregations joined on the keys.
+
+    The price, calendar and weekend aggregates read only those columns; the
+    per-dimension counts read only the dimension columns and carry just a
+    count through their shuffle.  On a columnar table the two scans together
+    read about what one scan reads, and both results are partitioned by the
+    keys, so the join adds no exchange.
+    """
+    i = _month_index()
+    totals = clean.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("frequency"),
+        F.sum(money("price")).alias("spend"),
+        F.stddev_samp("price").alias("sd"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.max(i).alias("i_max"),
+        F.min(i).alias("i_min"),
+        F.count_if(F.col("dow") >= 5).alias("weekend"),
+    )
+    dims = list(_DIMENSIONS)
+    cols = keys + dims
+    n = len(cols)
+    gid_of = {d: sum(1 << (n - 1 - j) for j, c in enumerate(cols) if c not in set(keys) | {d}) for d in dims}
+    counts = clean.groupingSets([[F.col(k) for k in keys] + [F.col(d)] for d in dims], *[F.col(c) for c in cols]).agg(
+        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n")
+    )
+    gid = F.col("gid")
+    total = F.sum(F.when(gid == gid_of["category_top"], F.col("n"))).over(Window.partitionBy(*keys))
+    p = F.col("n") / F.col("total")
+
+    def mode_of(dim: str) -> Column:
+        return F.min(F.when(gid == gid_of[dim], F.struct((-F.col("n")).alias("neg"), F.col(dim).alias("v"))))["v"]
+
+    modes = counts.withColumn("total", total).groupBy(*keys).agg(
+        (F.sum(F.when(gid == gid_of["category_top"], -p * F.log2(p))) + F.lit(0.0)).alias("entropy_cat"),
+        mode_of("brand").alias("top_brand"),
+        F.max(F.when(gid == gid_of["brand"], F.col("n"))).alias("top_brand_n"),
+        mode_of("hour").alias("peak_hour"),
+        mode_of("price_bucket").alias("dominant_bucket"),
+    )
+    return totals.join(modes, keys)
+
+
+def user_features(
+    clean: DataFrame, keys: Sequence[str] = ("user_id",), rounded: bool = True, narrow: bool = False
+) -> DataFrame:
     """The fourteen-feature profile per key (``user_id`` by default), exact over all rows.
 
     The eight double features are rounded to 4 places (halves up) unless
     ``rounded`` is false.  The result does not depend on how the rows are
-    split into files or partitions.
+    split into files or partitions.  ``narrow=True`` computes the same
+    features from two aggregations over disjoint columns (see
+    ``_narrow_user_features``), the better plan when reading a columnar clean
+    table; the default single pass suits raw input that must be parsed once.
     """
     keys = list(keys)
+    if narrow:
+        return _finish_features(_narrow_user_features(clean, keys), keys, rounded)
     gids = _grouping_ids(keys)
     counts = user_feature_counts(clean, keys)
     gid = F.col("gid")
@@ -185,6 +236,10 @@ def user_features(clean: DataFrame, keys: Sequence[str] = ("user_id",), rounded:
         mode_of("hour").alias("peak_hour"),
         mode_of("price_bucket").alias("dominant_bucket"),
     )
+    return _finish_features(agg, keys, rounded)
+
+
+def _finish_features(agg: DataFrame, keys: list[str], rounded: bool) -> DataFrame:
     out = agg.select(
         *keys,
         F.col("frequency").cast("bigint").alias("frequency"),
@@ -207,10 +262,10 @@ def user_features(clean: DataFrame, keys: Sequence[str] = ("user_id",), rounded:
     return out
 
 
-def user_features_by_source(clean: DataFrame) -> DataFrame:
+def user_features_by_source(clean: DataFrame, narrow: bool = False) -> DataFrame:
     """The same fourteen features per (user, source file)."""
     cols = ["user_id", "source"] + list(USER_FEATURE_COLUMNS[1:])
-    return user_features(clean, keys=("user_id", "source")).select(*cols)
+    return user_features(clean, keys=("user_id", "source"), narrow=narrow).select(*cols)
 
 
 def merge_user_features(by_source: DataFrame) -> DataFrame:

@@ -20,10 +20,15 @@ from shopflow.sources.parquet_store import (
 
 
 def compute_user_features(clean: DataFrame, method: str = "by_source") -> DataFrame:
+    """The profile table from clean events read from the columnar clean table.
+
+    Uses the two-aggregation plan (``narrow=True``): on Parquet the two scans
+    read disjoint columns, and the per-dimension shuffle carries only counts.
+    """
     if method == "exact":
-        return user_features(clean)
+        return user_features(clean, narrow=True)
     if method == "by_source":
-        return merge_user_features(user_features_by_source(clean))
+        return merge_user_features(user_features_by_source(clean, narrow=True))
     raise ValueError(f"unknown method {method!r}")
 
 

@@ -58,3 +58,17 @@ def test_metrics_ignore_partitioning(spark, clean):
     a = M.metrics_document(clean).first().asDict(recursive=True)
     b = M.metrics_document(clean.repartition(5, "hour")).first().asDict(recursive=True)
     assert a == b
+
+
+def test_narrow_plan_equals_single_pass(spark, clean):
+    for keys in (("user_id",), ("user_id", "source")):
+        a = sorted(spark_rows(U.user_features(clean, keys=keys, rounded=False))[1])
+        b = sorted(spark_rows(U.user_features(clean, keys=keys, rounded=False, narrow=True))[1])
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            assert x[: len(keys)] == y[: len(keys)]
+            for p, q in zip(x, y):
+                if isinstance(p, float):
+                    assert p == pytest.approx(q, rel=1e-12, abs=1e-12)
+                else:
+                    assert p == q
