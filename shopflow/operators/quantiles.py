@@ -14,8 +14,9 @@ aggregation buffer.  Here each group's quantile is found in two passes:
 The result is the linear interpolation at position ``(n - 1) * q`` of the
 sorted values, as for ``percentile``.  Should a bracket ever miss (it cannot
 within the sketch's error bound), that group falls back to ``percentile``.
-The number of groups should be small (features, segments): brackets are
-broadcast to the value scan.
+The bracket table has one row per group; it is broadcast to the value scan
+when the group count is small (features, segments) and joined with a shuffle
+otherwise.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ from pyspark.sql import functions as F
 from shopflow.session import materialize
 
 
+# Largest bracket table (one row per group) broadcast to the value scan.
+MAX_BROADCAST_GROUPS = 100_000
+
+
 def _pick(rank: Column, below: Column, n_lo: Column, mids: Column, n_hi: Column, lo: Column, hi: Column) -> Column:
     """The value at 0-based ``rank`` of the sorted group, or null when it lies outside the bracket."""
     i = rank - below
@@ -67,8 +72,10 @@ def exact_quantiles(
         *[F.col("b").getItem(j).alias(f"lo{j}") for j in range(m)],
         *[F.col("b").getItem(m + j).alias(f"hi{j}") for j in range(m)],
     )
-    # One row per group (features or segments), so the bracket table is small.
-    joined = data.join(F.broadcast(brackets), groups)
+    # One row per group: computed once, and broadcast only when the group count is small.
+    brackets = materialize(brackets)
+    small = brackets.count() <= MAX_BROADCAST_GROUPS
+    joined = data.join(F.broadcast(brackets) if small else brackets, groups)
     v = F.col("v")
     aggs = [F.first("n").alias("n")]
     for j in range(m):

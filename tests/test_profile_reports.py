@@ -271,3 +271,12 @@ def test_segment_all_users_converged(spark, sf001):
         assert own <= min(np.linalg.norm(x[i] - c) for c in cents.values()) * (1 + 1e-9) + 1e-12
     doc = spark.read.json(f"{root}/metrics").collect()[0]
     assert doc["users_segmented"] == len(seg)
+
+
+def test_exact_quantiles_without_broadcast(spark, monkeypatch):
+    from shopflow.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "MAX_BROADCAST_GROUPS", 0)
+    df = spark.createDataFrame([(g, float(v)) for g in range(3) for v in (1, 2, 3, 10)], "g int, v double")
+    got = {r["g"]: (r["q0"], r["q1"], r["q2"]) for r in quantiles.exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
+    assert got == {g: (1.75, 2.5, 4.75) for g in range(3)}
