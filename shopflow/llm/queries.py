@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe_codec, mixing, simhash
+from shopflow.llm import bpe_codec, language_id, mixing, secret_scan, simhash
 from shopflow.llm import token_counts as tokens
 
 
@@ -43,3 +43,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and its group of near duplicates."""
     return simhash.fingerprint_report(documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of them."""
+    return language_id.language_report(documents(spark, data_dir))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in every document, encoded ones included."""
+    return secret_scan.scan_texts(documents(spark, data_dir), keep=["doc_id"])

@@ -71,6 +71,11 @@ def segment_counts(code: Column) -> Column:
     return sum(others, first)
 
 
+def moved(cells: Column, step: int) -> Column:
+    """Each of an array of cells, one step further."""
+    return F.transform(cells, lambda cell: cell + F.lit(step))
+
+
 def close_pairs(codes: DataFrame, max_bits: int) -> DataFrame:
     """Pairs ``a < b`` of rows of ``codes`` (``id``, ``simhash``, both distinct) at most ``max_bits`` bits apart.
 
@@ -80,7 +85,7 @@ def close_pairs(codes: DataFrame, max_bits: int) -> DataFrame:
     steps = [1 << s for s in range(0, BITS, SEGMENT_BITS)]
     cells = F.array(segment_counts(F.col("simhash")))
     for _ in range((max_bits + 1) // 2):
-        around = [F.transform(cells, lambda c, step=step: c + F.lit(step)) for s in steps for step in (s, -s)]
+        around = [moved(cells, step) for s in steps for step in (s, -s)]
         cells = F.array_distinct(F.concat(cells, *around))
     placed = codes.select("id", "simhash", F.explode(cells).alias("cell"))
     left, right = placed.alias("l"), placed.alias("r")
