@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe_codec, language_id, mixing, secret_scan, simhash
+from shopflow.llm import bpe_codec, language_id, license_scan, mixing, neighbours, secret_scan, simhash, vector_links
 from shopflow.llm import token_counts as tokens
 
 
@@ -53,3 +53,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in every document, encoded ones included."""
     return secret_scan.scan_texts(documents(spark, data_dir), keep=["doc_id"])
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in every document."""
+    return license_scan.scan_licenses(documents(spark, data_dir), keep=["doc_id"])
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of vectors that share a label and are nearly the same."""
+    return vector_links.linked_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), min_cosine=0.93)
