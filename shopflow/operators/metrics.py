@@ -245,9 +245,9 @@ def metrics_single_pass(clean: DataFrame) -> DataFrame:
     observed = g.select(
         name.alias("grouping"), key.alias("key"), F.col("n").alias("count"), F.col("s").alias("s")
     )
-    # Empty hours and bands: 24 + 3 zero rows (a fixed domain), merged by a re-aggregation.
+    # The total, empty hours and bands: 1 + 24 + 3 zero rows (a fixed domain), merged by a re-aggregation.
     zeros = spark.createDataFrame(
-        [("hour", str(h)) for h in range(24)] + [("price_bucket", b) for b in PRICE_BUCKETS],
+        [("total", None)] + [("hour", str(h)) for h in range(24)] + [("price_bucket", b) for b in PRICE_BUCKETS],
         "grouping string, key string",
     ).select("grouping", "key", F.lit(0).cast("bigint").alias("count"), F.lit(0).cast("decimal(28,6)").alias("s"))
     return (

@@ -121,16 +121,17 @@ def describe_features(profiles: DataFrame, columns: Sequence[str] = NUMERIC_PROF
     vals = profiles.select(
         *[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c) for c in columns]
     )
-    long = vals.unpivot([], list(columns), "column", "value").where(F.col("value").isNotNull())
-    moments = long.groupBy("column").agg(
-        F.count(F.lit(1)).alias("count"),
+    every = vals.unpivot([], list(columns), "column", "value")
+    long = every.where(F.col("value").isNotNull())
+    moments = every.groupBy("column").agg(
+        F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
     q = exact_quantiles(long, ["column"], "value", [0.25, 0.5, 0.75])
-    return moments.join(q.drop("n"), "column").select(
+    return moments.join(q.drop("n"), "column", "left").select(
         "column", "count", "mean", "std", "min",
         F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max",
     )
@@ -146,10 +147,9 @@ def approx_feature_quantiles(
     a stated error however large the user table grows.
     """
     long = model_features(profiles, features).unpivot(["user_id"], list(features), "feature", "value")
-    long = long.where(F.col("value").isNotNull())
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
     return long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("value").alias("n"),
         q.getItem(0).alias("q25"),
         q.getItem(1).alias("q50"),
         q.getItem(2).alias("q75"),

@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.columns import segment_label
 from shopflow.schema import MAX_ITER, MODEL_FEATURES, N_SEGMENTS, SEED
 from shopflow.operators.vectors import model_features
 from shopflow.session import materialize
@@ -28,24 +27,10 @@ def _sq_dist(v: Column, centre: Sequence[float]) -> Column:
     return out
 
 
-def _centroids(assigned: DataFrame, dim: int) -> list[tuple[int, list[float]]]:
-    """Mean vector of each non-empty segment (at most k rows reach the driver)."""
-    rows = (
-        assigned.groupBy("segment")
-        .agg(*[F.avg(F.col("features").getItem(i)).alias(f"c{i}") for i in range(dim)])
-        .collect()
-    )
-    return sorted((r["segment"], [r[f"c{i}"] for i in range(dim)]) for r in rows)
-
-
-def _nearest_from(dists: Column, segs: list[int], own: Column) -> Column:
-    best_d = F.array_min(dists)
-    best = F.lit(None).cast("int")
-    for i in reversed(range(len(segs))):
-        best = F.when(dists.getItem(i) == best_d, F.lit(segs[i])).otherwise(best)
-    own_pos = F.array_position(F.array(*[F.lit(x) for x in segs]), own).cast("int")
-    own_d = F.when(own_pos > 0, F.element_at(dists, own_pos))
-    return F.when(own_d <= best_d * F.lit(1.0 + 1e-12), own).otherwise(best)
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """Index of the nearest centre, the first of equally near ones."""
+    distances = F.array(*[_sq_dist(F.col("features"), c) for c in centres])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def kmeans_segments(
@@ -58,39 +43,37 @@ def kmeans_segments(
     """Euclidean k-means of ``(user_id, features)`` into ``(user_id, segment)``.
 
     MLlib's k-means (k-means|| seeding) is run to convergence, then Lloyd steps
-    on DataFrame expressions continue until no user changes segment, so every
-    user is nearest its own segment's mean.  Segments are renumbered by their
-    sorted centroids, which makes the numbering independent of partitioning.
-    Only centroids (k vectors) reach the driver.
+    go on until no user changes segment, so every user is nearest its own
+    segment's mean; users still moving after ``refine_iter`` steps are an error.
+    The vectors are cached once and each step is one aggregation, of which only
+    the centroids reach the driver. Segments are renumbered by their sorted
+    centroids, which makes the numbering independent of partitioning.
     """
     first = vectors.select("features").head(1)
     dim = len(first[0]["features"]) if first else len(MODEL_FEATURES)
     data = vectors.select("user_id", "features").withColumn("v", array_to_vector("features")).persist()
-    cached = [data]
     try:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="v", predictionCol="segment").fit(data)
-        assigned = model.transform(data).select("user_id", "features", F.col("segment").cast("int"))
+        centres = [[float(x) for x in c] for c in model.clusterCenters()]
+        moved = F.lit(True)
         for _ in range(refine_iter):
-            centres = _centroids(assigned, dim)
-            moved = (
-                assigned.withColumn("_d", F.array(*[_sq_dist(F.col("features"), c) for _, c in centres]))
-                .withColumn("next", _nearest_from(F.col("_d"), [seg for seg, _ in centres], F.col("segment")))
-                .drop("_d")
-                .persist()
-            )
-            cached.append(moved)
-            changed = moved.where(F.col("next") != F.col("segment")).count()
-            assigned = moved.select("user_id", "features", F.col("next").alias("segment"))
-            if changed == 0:
+            segment = _nearest(centres)
+            means = [F.avg(F.col("features").getItem(i)).alias(f"c{i}") for i in range(dim)]
+            rows = data.groupBy(segment.alias("segment")).agg(F.count_if(moved).alias("moved"), *means).collect()
+            if not any(r["moved"] for r in rows):
                 break
-        order = sorted(_centroids(assigned, dim), key=lambda sc: sc[1])
-        renumber = F.lit(None).cast("int")
-        for new_id, (old_id, _) in enumerate(order):
-            renumber = F.when(F.col("segment") == F.lit(old_id), F.lit(new_id)).otherwise(renumber)
-        return materialize(assigned.select("user_id", renumber.alias("segment")))
+            centres = list(centres)
+            for r in rows:
+                centres[r["segment"]] = [r[f"c{i}"] for i in range(dim)]
+            moved = segment != _nearest(centres)
+        else:
+            raise RuntimeError(f"k-means did not settle within {refine_iter} steps")
+        order = sorted(range(len(centres)), key=lambda i: centres[i])
+        number = F.element_at(F.array(*[F.lit(order.index(i)) for i in range(len(centres))]), segment + 1)
+        return materialize(data.select("user_id", number.alias("segment")))
     finally:
-        for df in cached:
-            df.unpersist()
+        data.unpersist()
+
 
 
 def segment_sizes(labels: DataFrame, k: int = N_SEGMENTS) -> DataFrame:
@@ -171,25 +154,27 @@ def fit_pca(profiles: DataFrame, features: Sequence[str] = MODEL_FEATURES, k: in
     Returns ``(means, loadings, ratios)``: the column means, the k unit
     components (each signed so that its entry of largest magnitude is
     positive) and each component's share of the total variance (0 when there
-    is no variance).  MLlib computes the covariance matrix distributed; only
-    the small fitted model reaches the driver.
+    is no variance).  One aggregation gives the small covariance matrix, whose
+    components are found on the driver.
     """
     raw = pca_inputs(profiles, features)
-    mrow = raw.agg(*[F.avg(c).alias(c) for c in features]).first()
-    means = [float(mrow[c] or 0.0) for c in features]
-    centred = raw.select(
-        array_to_vector(F.array(*[F.col(c) - F.lit(m) for c, m in zip(features, means)])).alias("v")
-    )
-    model = PCA(k=k, inputCol="v", outputCol="pc").fit(centred)
-    pc = model.pc.toArray()
-    loadings = []
-    for j in range(k):
-        col = [float(x) for x in pc[:, j]]
-        big = max(range(len(col)), key=lambda i: abs(col[i]))
-        sign = -1.0 if col[big] < 0 else 1.0
-        loadings.append([sign * x for x in col])
-    ratios = [float(r) for r in model.explainedVariance.toArray()]
-    ratios = [r if r == r and r > 0 else 0.0 for r in ratios]
+    n = len(features)
+    pairs = [(i, j) for i in range(n) for j in range(i, n)]
+    row = raw.agg(
+        *[F.avg(c) for c in features], *[F.covar_pop(features[i], features[j]) for i, j in pairs]
+    ).first()
+    means = [float(m or 0.0) for m in row[:n]]
+    covariance = np.zeros((n, n))
+    for (i, j), value in zip(pairs, row[n:], strict=True):
+        covariance[i, j] = covariance[j, i] = value or 0.0
+    variances, components = np.linalg.eigh(covariance)
+    total = float(np.trace(covariance))
+    loadings, ratios = [], []
+    for j in range(n - 1, n - 1 - k, -1):
+        component = components[:, j]
+        sign = -1.0 if component[np.argmax(np.abs(component))] < 0 else 1.0
+        loadings.append([float(sign * x) for x in component])
+        ratios.append(max(0.0, float(variances[j]) / total) if total > 0 else 0.0)
     return means, loadings, ratios
 
 
@@ -219,7 +204,3 @@ def pca_explained_variance(profiles: DataFrame, features: Sequence[str] = MODEL_
     spark = profiles.sparkSession
     return spark.createDataFrame([(i + 1, r) for i, r in enumerate(ratios)], "component int, ratio double")
 
-
-def segment_labels_table(labels: DataFrame) -> DataFrame:
-    """Labels with their display text, such as ``Seg 3``."""
-    return labels.withColumn("label", segment_label("segment"))

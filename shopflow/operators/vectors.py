@@ -57,10 +57,10 @@ def impute_median(
 
 
 def feature_moments(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> dict[str, tuple[float, float]]:
-    """Mean and population standard deviation of each feature."""
+    """Mean and population standard deviation of each feature; exactly 0 for a constant one."""
     aggs = []
     for c in features:
-        aggs += [F.avg(c).alias(f"{c}__m"), F.stddev_pop(c).alias(f"{c}__s")]
+        aggs += [F.avg(c).alias(f"{c}__m"), F.when(F.min(c) == F.max(c), 0.0).otherwise(F.stddev_pop(c)).alias(f"{c}__s")]
     row = df.agg(*aggs).first()
     return {c: (row[f"{c}__m"], row[f"{c}__s"]) for c in features}
 

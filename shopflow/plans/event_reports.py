@@ -15,7 +15,7 @@ from shopflow.operators import metrics as M
 from shopflow.functions.columns import money
 from shopflow.plans.features_stage import build_user_features as stage_two
 from shopflow.plans.ingest import ingest_events, reingest_sources
-from shopflow.streaming.incremental import finish_state, fold_sources
+from shopflow.streaming.incremental import finish_state, fold_batch
 from shopflow.session import scratch_path
 from shopflow.sources.metrics_store import read_metrics_document, write_metrics_document
 from shopflow.sources.parquet_store import read_clean_events, write_clean_events
@@ -147,19 +147,14 @@ def rerun_one_source(
 
 
 def incremental_metrics(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
-    """Fold each source's clean rows into the saved metrics state as one batch, then finish it.
+    """Fold the clean rows into the saved metrics state, kept apart by source, then finish it.
 
-    The clean rows are cached while the sources are folded one after another,
-    so the raw table is read once; the finished document depends only on the
-    stored state.
+    All sources are folded in one job; the finished document depends only on
+    the stored state.
     """
     state = state_path or scratch_path(spark, "metrics-state")
-    clean = _clean(spark, data_dir).persist()
-    try:
-        fold_sources(clean, state)
-        return finish_state(spark, state)
-    finally:
-        clean.unpersist()
+    fold_batch(_clean(spark, data_dir), state)
+    return finish_state(spark, state)
 
 
 def source_totals(clean: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def segment_all_users(spark: SparkSession, data_dir: str, out_root: str | None =
     root = out_root or scratch_path(spark, "segmentation-all")
     return segment_profiles(
         spark, read_profiles(spark, data_dir), root, metrics_path=f"{root.rstrip('/')}/metrics",
-        sample_size=None, max_similarity_users=0,
+        sample_size=None, similarity=False,
     )
 
 

@@ -97,5 +97,5 @@ def refresh_report_overview(spark: SparkSession, data_dir: str, out_root: str |
     root = out_root or scratch_path(spark, "report")
     ingest = ingest_events(spark, read_shop_events(spark, data_dir), f"{root}/ingest")
     profiles = read_profiles(spark, data_dir)
-    segments = segment_profiles(spark, profiles, f"{root}/segmentation", sample_size=None, max_similarity_users=0)
+    segments = segment_profiles(spark, profiles, f"{root}/segmentation", sample_size=None, similarity=False)
     return report_overview(refresh_report(spark, ingest.layout.clean, profiles, segments))

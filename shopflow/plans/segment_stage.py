@@ -47,9 +47,14 @@ def segment_profiles(
     sample_size: int | None = SAMPLE_SIZE,
     seed: int = SEED,
     k: int = N_SEGMENTS,
-    max_similarity_users: int = SAMPLE_SIZE,
+    similarity: bool = True,
 ) -> DataFrame:
-    """Run stage 3 on a profile table and write its outputs below ``out_root``; returns the segments."""
+    """Run stage 3 on a profile table and write its outputs below ``out_root``; returns the segments.
+
+    ``similarity`` asks for the cosine of every pair of the segmented users,
+    which only a sample can afford; without it, that table is written empty, so
+    that the outputs of one run always belong together.
+    """
     layout = SegmentLayout(out_root)
     medians = V.feature_medians(profiles)
     if sample_size is None:
@@ -64,8 +69,8 @@ def segment_profiles(
     segments.write.mode("overwrite").parquet(layout.segments)
     segments = spark.read.parquet(layout.segments)
     n_users = segments.count()
-    if n_users <= max_similarity_users:
-        V.pairwise_cosine(vectors, max_users=max_similarity_users).write.mode("overwrite").parquet(layout.similarity)
+    compared = materialize(vectors) if similarity else vectors.limit(0)
+    V.pairwise_cosine(compared, max_users=n_users).write.mode("overwrite").parquet(layout.similarity)
     S.segment_stats(z, segments, k).write.mode("overwrite").parquet(layout.segment_stats)
     if metrics_path is not None:
         upsert_metrics(
@@ -95,20 +100,10 @@ def segment_users(
 
 
 def read_segmentation(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
-    """Reload the segment, similarity and segment-statistics tables written by stage 3.
-
-    The similarity table is absent when stage 3 ran over more users than the
-    pairwise bound allows; it is then left out of the result.
-    """
-    from pyspark.errors import AnalysisException
-
+    """Reload the segment, similarity and segment-statistics tables written by stage 3."""
     layout = SegmentLayout(out_root)
-    out = {
+    return {
         "segments": spark.read.parquet(layout.segments),
+        "similarity": spark.read.parquet(layout.similarity),
         "segment_stats": spark.read.parquet(layout.segment_stats),
     }
-    try:
-        out["similarity"] = spark.read.parquet(layout.similarity)
-    except AnalysisException:
-        pass
-    return out

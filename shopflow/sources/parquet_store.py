@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopflow.schema import CLEAN_COLUMNS, CLEAN_EVENT_SCHEMA, USER_FEATURE_SCHEMA
 
@@ -19,20 +20,31 @@ from shopflow.schema import CLEAN_COLUMNS, CLEAN_EVENT_SCHEMA, USER_FEATURE_SCHE
 FEATURE_INPUT_COLUMNS = ("user_id", "brand", "price", "year", "month", "hour", "dow", "category_top", "price_bucket", "source")
 
 
-def write_clean_events(clean: DataFrame, path: str) -> None:
+def write_clean_events(clean: DataFrame, path: str, batch: str | None = None) -> None:
     """Write clean events below ``path``, one sub-folder per source, replacing only those sources.
 
+    With ``batch``, a source keeps one folder per batch, and only the folder of
+    the same batch is replaced.
+
     No shuffle precedes the write: each task writes the sources present in
     its own split, so a source holding a large share of the rows is still
     written by many tasks.  A source with no rows gets no folder.
     """
-    (
-        clean.select(*CLEAN_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source")
-        .parquet(path)
-    )
+    events = clean.select(*CLEAN_COLUMNS)
+    keys = ["source"]
+    if batch is not None:
+        events = events.withColumn("batch", F.lit(batch))
+        keys.append("batch")
+    events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+
+
+def empty_sources(spark: SparkSession, path: str, sources: Sequence[str]) -> None:
+    """Replace the folders of sources that have no clean rows (any more) by empty ones."""
+    columns = [f for f in CLEAN_EVENT_SCHEMA if f.name != "source"]
+    nothing = spark.createDataFrame([], StructType(columns))
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    for source in sources:
+        nothing.write.mode("overwrite").parquet(f"{path}/source={escape(source)}")
 
 
 def read_clean_events(

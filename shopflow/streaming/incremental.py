@@ -1,6 +1,6 @@
 """Mergeable metrics state, folded batch by batch and finished into the metrics document.
 
-Each batch of clean events (one monthly source per batch) is reduced to a small
+Each batch of clean events is reduced to a small
 state table keyed by ``source``:
 
 * per grouping (total, brand, category, hour, month, band): count, exact
@@ -8,9 +8,10 @@ state table keyed by ``source``:
 * per id kind (users, products): roaring-style bitmaps of the ids, one per
   bitmap bucket, so exact distinct counts merge by bitwise OR.
 
-The state is stored as Parquet partitioned by ``source`` with dynamic
-partition overwrite, so folding a batch again replaces its own earlier
-contribution and a replay changes nothing.  Finishing merges all sources with
+The state is stored as Parquet partitioned by ``source`` and ``batch`` with
+dynamic partition overwrite, so folding a batch again replaces its own earlier
+contribution and a replay changes nothing, while another batch of the same
+source adds to it.  Finishing merges all sources with
 order-independent rules (sums, min/max, Chan's formula for M2, bitmap OR), so
 the result does not depend on batch order or on how rows were grouped.
 """
@@ -37,7 +38,7 @@ _SETS = {
 STATE_DDL = (
     "kind string, brand string, category_top string, hour int, year int, month int, price_bucket string, "
     "n bigint, s decimal(28,6), mean double, m2 double, lo double, hi double, "
-    "bucket bigint, bitmap binary, source string"
+    "bucket bigint, bitmap binary, source string, batch string"
 )
 
 
@@ -90,13 +91,18 @@ def batch_state(clean: DataFrame) -> DataFrame:
     return groups.unionByName(ids, allowMissingColumns=True).select(*STATE_COLUMNS)
 
 
-def fold_batch(clean_batch: DataFrame, state_path: str) -> None:
-    """Fold a batch into the stored state, replacing any earlier state of the same sources."""
+def fold_batch(clean_batch: DataFrame, state_path: str, batch: str = "0") -> None:
+    """Fold a batch into the stored state in one job, however many sources it holds.
+
+    Only a replay, with the same ``batch`` name and source, replaces what is
+    stored; another batch of the same source adds to it.
+    """
     (
         batch_state(clean_batch)
+        .withColumn("batch", F.lit(batch))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source")
+        .partitionBy("source", "batch")
         .parquet(state_path)
     )
 
@@ -155,14 +161,3 @@ def finish_state(spark: SparkSession, state_path: str) -> DataFrame:
     groups = materialize(merged_groups(state))
     return metrics_document_from_groups(groups, distinct=merged_distinct(state))
 
-
-def fold_sources(clean: DataFrame, state_path: str, sources: list[str] | None = None) -> list[str]:
-    """Fold each source of a clean table into the state as its own batch; returns the sources folded.
-
-    Only the list of source names (one per export file) comes to the driver.
-    """
-    if sources is None:
-        sources = sorted(r["source"] for r in clean.select("source").distinct().collect())
-    for src in sources:
-        fold_batch(clean.where(F.col("source") == F.lit(src)), state_path)
-    return sources

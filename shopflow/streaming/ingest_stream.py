@@ -3,7 +3,8 @@
 The stream reads typed raw event files (Parquet) with ``maxFilesPerTrigger=1``.
 Each micro-batch is handled by ``foreachBatch``: it cleans the rows, writes
 them to the clean table with dynamic partition overwrite on ``source`` and
-folds them into the metrics state (also keyed by source).  Both writes
+micro-batch, and folds them into the metrics state under the same keys, so
+that a source may arrive in any number of files.  Both writes
 replace rather than append, so a micro-batch that is replayed after a crash
 (Spark re-runs the last uncommitted batch with the same files) leaves the
 same data; the checkpoint's offset and commit logs make sure no file is
@@ -45,8 +46,8 @@ def _process_batch(layout: StreamLayout, source_col: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         clean = clean_events(batch, source_col=source_col).persist()
         try:
-            write_clean_events(clean, layout.clean)
-            fold_batch(clean, layout.state)
+            write_clean_events(clean, layout.clean, batch=str(batch_id))
+            fold_batch(clean, layout.state, batch=str(batch_id))
         finally:
             clean.unpersist()
 

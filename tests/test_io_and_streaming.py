@@ -22,7 +22,7 @@ from shopflow.sources.csv_exports import csv_typed_scan
 from shopflow.sources.metrics_store import read_metrics_document, upsert_metrics, write_metrics_document
 from shopflow.sources.parquet_store import read_clean_events, write_clean_events
 from shopflow.sources.tables import read_shop_events
-from shopflow.streaming.incremental import finish_state, fold_batch, fold_sources
+from shopflow.streaming.incremental import finish_state, fold_batch
 from shopflow.streaming.ingest_stream import StreamLayout, finish_streaming_ingest, run_streaming_ingest, start_streaming_ingest
 from tests.compare import assert_same_rows, spark_rows
 
@@ -115,16 +115,23 @@ def test_incremental_state_is_order_free_and_replay_safe(spark, sf0001):
     clean = C.clean_events(read_shop_events(spark, sf0001)).persist()
     batch_doc = M.metrics_document(clean)
     s1 = tempfile.mkdtemp(prefix="state-") + "/s"
-    sources = fold_sources(clean, s1)
+    sources = sorted(r["source"] for r in clean.select("source").distinct().collect())
+    for source in sources:
+        fold_batch(clean.where(F.col("source") == source), s1)
     fold_batch(clean.where(F.col("source") == sources[0]), s1)
     _doc_equal(finish_state(spark, s1), batch_doc)
     s2 = tempfile.mkdtemp(prefix="state-") + "/s"
-    fold_sources(clean, s2, sources=list(reversed(sources)))
+    for source in reversed(sources):
+        fold_batch(clean.where(F.col("source") == source), s2)
     _doc_equal(finish_state(spark, s2), batch_doc)
     s3 = tempfile.mkdtemp(prefix="state-") + "/s"
     fold_batch(clean.where(F.col("source").isin(sources[:3])), s3)
     fold_batch(clean.where(~F.col("source").isin(sources[:3])), s3)
     _doc_equal(finish_state(spark, s3), batch_doc)
+    s4 = tempfile.mkdtemp(prefix="state-") + "/s"
+    for batch, rest in (("a", 0), ("b", 1), ("a", 0)):
+        fold_batch(clean.where(F.pmod("user_id", F.lit(2)) == rest), s4, batch)
+    _doc_equal(finish_state(spark, s4), batch_doc)
     clean.unpersist()
 
 
