@@ -154,3 +154,17 @@ def approx_feature_quantiles(
         q.getItem(1).alias("q50"),
         q.getItem(2).alias("q75"),
     )
+
+
+def exact_feature_quantiles(profiles: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """Number of values and exact interpolated quartiles of each model feature; nulls and NaN are left out."""
+    long = model_features(profiles, features).unpivot(["user_id"], list(features), "feature", "value")
+    quartiles = exact_quantiles(long.where(F.col("value").isNotNull()), ["feature"], "value", [0.25, 0.5, 0.75])
+    every = profiles.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return every.join(quartiles, "feature", "left").select(
+        "feature",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.col("q0").alias("q25"),
+        F.col("q1").alias("q50"),
+        F.col("q2").alias("q75"),
+    )

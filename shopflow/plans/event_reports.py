@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import clean as C
 from shopflow.operators import features as U
 from shopflow.operators import metrics as M
-from shopflow.functions.columns import money
+from shopflow.functions.columns import category_top, money
 from shopflow.plans.features_stage import build_user_features as stage_two
 from shopflow.plans.ingest import ingest_events, reingest_sources
 from shopflow.streaming.incremental import finish_state, fold_batch
@@ -256,3 +256,32 @@ FROM clean GROUP BY source
 PURCHASE_KPI_SUMMARY_SQL = M.KPI_SUMMARY_SQL.replace(
     "FROM shop_events", "FROM (SELECT * FROM shop_events WHERE event_type = 'purchase') AS shop_events"
 )
+
+
+SESSION_FUNNEL_SQL = f"""
+WITH clean AS ({C.CLEAN_EVENTS_SQL.replace("SELECT product_id,", "SELECT user_session, event_type, product_id,")})
+SELECT category_top,
+       count(DISTINCT user_session) AS sessions,
+       count(DISTINCT user_session) FILTER (event_type = 'view') AS viewed,
+       count(DISTINCT user_session) FILTER (event_type = 'cart') AS carted,
+       count(DISTINCT user_session) FILTER (event_type = 'purchase') AS purchased,
+       purchased / sessions AS purchase_rate
+FROM clean WHERE user_session IS NOT NULL GROUP BY category_top
+"""
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per top-level category, the shopping sessions that viewed, carted and bought something.
+
+    Events are first reduced to one row per session and category, so a busy
+    session or category never meets in one task.
+    """
+    steps = {"viewed": "view", "carted": "cart", "purchased": "purchase"}
+    did = [F.max(F.coalesce(F.col("event_type") == step, F.lit(False))).alias(name) for name, step in steps.items()]
+    kept = read_shop_events(spark, data_dir).where(C.keep_condition() & F.col("user_session").isNotNull())
+    events = kept.select("user_session", "event_type", category_top().alias("category_top"))
+    sessions = events.groupBy("category_top", "user_session").agg(*did)
+    counts = sessions.groupBy("category_top").agg(
+        F.count(F.lit(1)).alias("sessions"), *[F.count_if(name).alias(name) for name in steps]
+    )
+    return counts.withColumn("purchase_rate", F.col("purchased") / F.col("sessions"))

@@ -184,3 +184,16 @@ WITH {_SAMPLED_UNITS_SQL}
 SELECT a.user_id AS user_a, b.user_id AS user_b, a.rank AS rank_a, b.rank AS rank_b, {_PAIR_COSINE_SQL} AS cosine
 FROM u a CROSS JOIN u b WHERE a.rank <= 100 AND b.rank <= 100
 """
+
+
+EXACT_FEATURE_QUANTILES_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS feature, count(v) AS n, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50,
+        quantile_cont(v, 0.75) AS q75
+        FROM (SELECT CASE WHEN NOT isnan({c}::double) THEN {c}::double END AS v FROM profile_snapshots)"""
+    for c in MODEL_FEATURES
+)
+
+
+def exact_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact interpolated quartiles of each model feature, without gathering a feature's values in one task."""
+    return RP.exact_feature_quantiles(read_profiles(spark, data_dir))

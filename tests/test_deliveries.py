@@ -9,12 +9,14 @@ from shopflow.operators.metrics import metrics_single_pass
 from shopflow.operators.reports import approx_feature_quantiles, describe_features
 from shopflow.operators.segments import pca_explained_variance, pca_projection
 from shopflow.operators.vectors import standardize
+from shopflow.plans import profile_reports
 from shopflow.plans.ingest import ingest_events
 from shopflow.schema import MODEL_FEATURES, RAW_COLUMNS, USER_FEATURE_SCHEMA
 from shopflow.sources.csv_exports import csv_multi_file_scan, csv_typed_scan
 from shopflow.sources.parquet_store import read_clean_events
 from shopflow.sources.tables import read_shop_events
 from shopflow.streaming.ingest_stream import run_streaming_ingest
+from tests.compare import assert_same_rows
 
 LINE = "2019-10-01 00:00:00 UTC,view,1,2,{code},{brand},3.5,7,s"
 
@@ -78,3 +80,8 @@ def test_constant_missing_and_single_profiles(spark, sf0001):
     assert approx_feature_quantiles(one).count() == len(MODEL_FEATURES)
     totals = metrics_single_pass(clean_events(read_shop_events(spark, sf0001)).limit(0))
     assert [tuple(r) for r in totals.where("grouping = 'total'").collect()] == [("total", None, 0, 0.0)]
+
+
+def test_exact_quartiles_equal_reference_sql(spark, sf001, duck_sf001):
+    want = duck_sf001.execute(profile_reports.EXACT_FEATURE_QUANTILES_SQL)
+    assert_same_rows(profile_reports.exact_feature_quantiles(spark, sf001), want, rel=1e-12)

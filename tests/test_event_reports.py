@@ -42,6 +42,7 @@ CASES = [
     (R.user_features, U.USER_FEATURES_SQL, 1.01e-4),
     (R.user_features_by_source, U.USER_FEATURES_BY_SOURCE_SQL, 1.01e-4),
     (R.share_within_user, U.SHARE_WITHIN_USER_SQL, 0.0),
+    (R.session_funnel, R.SESSION_FUNNEL_SQL, 0.0),
     (R.split_single_multi_source, U.SPLIT_SINGLE_MULTI_SOURCE_SQL, 0.0),
 ]
 
