@@ -63,5 +63,6 @@ def test_csv_main_pass_has_no_shuffle(spark):
         fh.write("2019-10-01 09:00:00 UTC,view,1,1,a.b,x,5.00,1,s\n")
     plan = plan_of(C.clean_events(csv_typed_scan(spark, root), source_col="source"))
     assert "Exchange hashpartitioning" not in plan
-    assert _scans(plan, "text") == 1
+    # The files were read once, into stored lines, and are not read again.
+    assert _scans(plan, "text") == 0 and "ExistingRDD" in plan
     assert not any(node in plan for node in PYTHON_NODES)
