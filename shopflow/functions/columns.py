@@ -75,8 +75,11 @@ def is_weekend(c: str | Column = "dow") -> Column:
 
 
 def money(c: str | Column = "price") -> Column:
-    """A price as an exact decimal, so sums of money do not depend on summation order."""
-    return _col(c).cast("decimal(18,6)")
+    """A price as an exact decimal, so sums of money do not depend on summation order.
+
+    Holds prices below 1e22; a larger one is an error, as leaving it out would falsify the sums.
+    """
+    return _col(c).cast("decimal(28,6)")
 
 
 def round_half_up(c: str | Column, places: int) -> Column:

@@ -249,7 +249,7 @@ def metrics_single_pass(clean: DataFrame) -> DataFrame:
     zeros = spark.createDataFrame(
         [("total", None)] + [("hour", str(h)) for h in range(24)] + [("price_bucket", b) for b in PRICE_BUCKETS],
         "grouping string, key string",
-    ).select("grouping", "key", F.lit(0).cast("bigint").alias("count"), F.lit(0).cast("decimal(28,6)").alias("s"))
+    ).select("grouping", "key", F.lit(0).cast("bigint").alias("count"), F.lit(0).cast("decimal(38,6)").alias("s"))
     return (
         observed.unionByName(zeros)
         .groupBy("grouping", "key")

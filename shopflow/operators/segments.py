@@ -178,9 +178,12 @@ def fit_pca(profiles: DataFrame, features: Sequence[str] = MODEL_FEATURES, k: in
     return means, loadings, ratios
 
 
-def pca_projection(profiles: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Each user's centred raw features projected on the first two principal components."""
-    means, loadings, _ = fit_pca(profiles, features)
+def pca_projection(profiles: DataFrame, features: Sequence[str] = MODEL_FEATURES, fitted: tuple | None = None) -> DataFrame:
+    """Each user's centred raw features projected on the first two principal components.
+
+    ``fitted`` is the result of ``fit_pca``, if the caller has it.
+    """
+    means, loadings, _ = fitted or fit_pca(profiles, features)
     raw = pca_inputs(profiles, features)
 
     def proj(w: list[float]) -> Column:
@@ -198,9 +201,11 @@ def pca_projection(profiles: DataFrame, features: Sequence[str] = MODEL_FEATURES
     )
 
 
-def pca_explained_variance(profiles: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+def pca_explained_variance(
+    profiles: DataFrame, features: Sequence[str] = MODEL_FEATURES, fitted: tuple | None = None
+) -> DataFrame:
     """Share of the total variance on each of the two components of the segment map."""
-    _, _, ratios = fit_pca(profiles, features)
+    _, _, ratios = fitted or fit_pca(profiles, features)
     spark = profiles.sparkSession
     return spark.createDataFrame([(i + 1, r) for i, r in enumerate(ratios)], "component int, ratio double")
 

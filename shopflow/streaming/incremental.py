@@ -37,7 +37,7 @@ _SETS = {
 
 STATE_DDL = (
     "kind string, brand string, category_top string, hour int, year int, month int, price_bucket string, "
-    "n bigint, s decimal(28,6), mean double, m2 double, lo double, hi double, "
+    "n bigint, s decimal(38,6), mean double, m2 double, lo double, hi double, "
     "bucket bigint, bitmap binary, source string, batch string"
 )
 
@@ -72,7 +72,7 @@ def batch_state(clean: DataFrame) -> DataFrame:
     for g in _SETS:
         kind = F.when(F.col("gid") == F.lit(_state_gid(g)), F.lit(g)).otherwise(kind)
     groups = grouped.select(
-        kind.alias("kind"), *_KEYS, "n", F.col("s").cast("decimal(28,6)").alias("s"), "mean", "m2", "lo", "hi", "source"
+        kind.alias("kind"), *_KEYS, "n", F.col("s").cast("decimal(38,6)").alias("s"), "mean", "m2", "lo", "hi", "source"
     )
 
     def bitmaps(col: str, name: str) -> DataFrame:
