@@ -101,6 +101,46 @@ def segment_histogram(
     )
 
 
+def _long_feature_values(profiles: DataFrame, labels: DataFrame, features: Sequence[str]) -> DataFrame:
+    labelled = model_features(profiles, features).join(labels.select("user_id", "segment"), "user_id")
+    long = labelled.unpivot(["segment"], list(features), "feature", "value")
+    return long.where(F.col("value").isNotNull())
+
+
+def feature_box_stats(profiles: DataFrame, labels: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """``segment_box_stats`` of every model feature, with a ``feature`` column."""
+    values = _long_feature_values(profiles, labels, features)
+    keys = ["segment", "feature"]
+    ends = values.groupBy(*keys).agg(F.min("value").alias("min"), F.max("value").alias("max"))
+    quartiles = exact_quantiles(values, keys, "value", [0.25, 0.5, 0.75])
+    return quartiles.join(ends, keys).select(
+        *keys, "n", "min", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"), "max"
+    )
+
+
+def feature_histograms(
+    profiles: DataFrame, labels: DataFrame, features: Sequence[str] = MODEL_FEATURES, bins: int = HISTOGRAM_BINS
+) -> DataFrame:
+    """``segment_histogram`` of every model feature, with a ``feature`` column."""
+    values = _long_feature_values(profiles, labels, features)
+    ends = values.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
+    step = F.floor((F.col("value") - F.col("lo")) / F.col("w")).cast("int") + 1
+    # The ends are one row per feature.
+    placed = values.join(F.broadcast(ends.withColumn("w", width)), "feature").withColumn(
+        "bin", F.when(F.col("w") == 0, F.lit(1)).otherwise(F.least(step, F.lit(bins)))
+    )
+    counted = placed.groupBy("segment", "feature", "bin", "lo", "w").agg(F.count(F.lit(1)).alias("n"))
+    return counted.select(
+        "segment",
+        "feature",
+        "bin",
+        (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("bin_lo"),
+        (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_hi"),
+        "n",
+    )
+
+
 def segment_summary(
     profiles: DataFrame, labels: DataFrame, features: Sequence[str] = MODEL_FEATURES, places: int = 3
 ) -> DataFrame:

@@ -19,6 +19,10 @@ from shopflow.operators.vectors import model_features
 from shopflow.session import materialize
 
 
+# Vectors no farther apart than this differ by rounding only.
+SAME_PLACE = 1e-9
+
+
 def _sq_dist(v: Column, centre: Sequence[float]) -> Column:
     terms = [(v.getItem(i) - F.lit(float(c))) * (v.getItem(i) - F.lit(float(c))) for i, c in enumerate(centre)]
     out = terms[0]
@@ -27,12 +31,24 @@ def _sq_dist(v: Column, centre: Sequence[float]) -> Column:
     return out
 
 
-def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+def nearest_segment(centres: Sequence[Sequence[float]]) -> Column:
     """Index of the nearest centre, the first of equally near ones."""
     distances = F.array(*[_sq_dist(F.col("features"), c) for c in centres])
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def nearest_distance(centres: Sequence[Sequence[float]]) -> Column:
+    """Euclidean distance from ``features`` to the nearest centre."""
+    return F.sqrt(F.array_min(F.array(*[_sq_dist(F.col("features"), c) for c in centres])))
+
+
+def _farthest(vectors: DataFrame, centres: Sequence[Sequence[float]]) -> list[float] | None:
+    """The vector farthest from all centres; None when every vector lies on one."""
+    distance = nearest_distance(centres)
+    row = vectors.agg(F.max(distance).alias("far"), F.max_by("features", distance).alias("features")).first()
+    return row["features"] if row["far"] and row["far"] > SAME_PLACE else None
+
+
 def kmeans_segments(
     vectors: DataFrame,
     k: int = N_SEGMENTS,
@@ -45,6 +61,8 @@ def kmeans_segments(
     MLlib's k-means (k-means|| seeding) is run to convergence, then Lloyd steps
     go on until no user changes segment, so every user is nearest its own
     segment's mean; users still moving after ``refine_iter`` steps are an error.
+    While fewer than ``k`` segments have users, the user farthest from its
+    centroid starts another, so all are filled if there are ``k`` different vectors.
     The vectors are cached once and each step is one aggregation, of which only
     the centroids reach the driver. Segments are renumbered by their sorted
     centroids, which makes the numbering independent of partitioning.
@@ -57,15 +75,22 @@ def kmeans_segments(
         centres = [[float(x) for x in c] for c in model.clusterCenters()]
         moved = F.lit(True)
         for _ in range(refine_iter):
-            segment = _nearest(centres)
+            segment = nearest_segment(centres)
             means = [F.avg(F.col("features").getItem(i)).alias(f"c{i}") for i in range(dim)]
             rows = data.groupBy(segment.alias("segment")).agg(F.count_if(moved).alias("moved"), *means).collect()
-            if not any(r["moved"] for r in rows):
+            settled = not any(r["moved"] for r in rows)
+            far = _farthest(data, centres) if settled and len(rows) < k else None
+            if settled and far is None:
                 break
+            if far is not None:
+                used = {r["segment"] for r in rows}
+                centres = [c for i, c in enumerate(centres) if i in used] + [far]
+                moved = F.lit(True)
+                continue
             centres = list(centres)
             for r in rows:
                 centres[r["segment"]] = [r[f"c{i}"] for i in range(dim)]
-            moved = segment != _nearest(centres)
+            moved = segment != nearest_segment(centres)
         else:
             raise RuntimeError(f"k-means did not settle within {refine_iter} steps")
         order = sorted(range(len(centres)), key=lambda i: centres[i])
@@ -75,7 +100,6 @@ def kmeans_segments(
         data.unpersist()
 
 
-
 def segment_sizes(labels: DataFrame, k: int = N_SEGMENTS) -> DataFrame:
     """Users per segment 0..k-1, empty segments included; labels out of range are ignored."""
     spark = labels.sparkSession

@@ -38,9 +38,11 @@ def write_clean_events(clean: DataFrame, path: str, batch: str | None = None) ->
     events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
-def empty_sources(spark: SparkSession, path: str, sources: Sequence[str]) -> None:
-    """Replace the folders of sources that have no clean rows (any more) by empty ones."""
-    columns = [f for f in CLEAN_EVENT_SCHEMA if f.name != "source"]
+def empty_sources(
+    spark: SparkSession, path: str, sources: Sequence[str], schema: StructType = CLEAN_EVENT_SCHEMA
+) -> None:
+    """Replace the folders of sources that have no rows (any more) by empty ones."""
+    columns = [f for f in schema if f.name != "source"]
     nothing = spark.createDataFrame([], StructType(columns))
     escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
     for source in sources:
