@@ -149,6 +149,33 @@ def user_feature_counts(clean: DataFrame, keys: Sequence[str] = ("user_id",)) ->
     )
 
 
+def merge_feature_counts(parts: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """The counts of several batches of events, as ``user_feature_counts`` gives them, added up to those of all.
+
+    The squared deviations of a union are those of its parts plus each part's
+    own distance from the common mean.
+    """
+    group = [*keys, "gid", *_DIMENSIONS]
+    whole = Window.partitionBy(*group)
+    common_mean = F.sum("spend").over(whole).cast("double") / F.sum("n").over(whole)
+    shift = F.col("spend").cast("double") / F.col("n") - common_mean
+    within = F.coalesce(F.col("sd") * F.col("sd") * (F.col("n") - 1), F.lit(0.0))
+    return (
+        parts.withColumn("squares", within + F.col("n") * shift * shift)
+        .groupBy(*group)
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("spend").alias("spend"),
+            F.sqrt(F.try_divide(F.sum("squares"), (F.sum("n") - 1).cast("double"))).alias("sd"),
+            F.min("lo").alias("lo"),
+            F.max("hi").alias("hi"),
+            F.max("i_max").alias("i_max"),
+            F.min("i_min").alias("i_min"),
+            F.sum("weekend").alias("weekend"),
+        )
+    )
+
+
 def _narrow_user_features(clean: DataFrame, keys: list[str]) -> DataFrame:
     """Same aggregates as the single pass, from two aggregations joined on the keys.
 
@@ -208,8 +235,13 @@ def user_features(
     keys = list(keys)
     if narrow:
         return _finish_features(_narrow_user_features(clean, keys), keys, rounded)
+    return features_from_counts(user_feature_counts(clean, keys), keys, rounded)
+
+
+def features_from_counts(counts: DataFrame, keys: Sequence[str] = ("user_id",), rounded: bool = True) -> DataFrame:
+    """The fourteen features from the output of ``user_feature_counts`` or ``merge_feature_counts``."""
+    keys = list(keys)
     gids = _grouping_ids(keys)
-    counts = user_feature_counts(clean, keys)
     gid = F.col("gid")
     is_user = gid == gids["user"]
     total = F.max(F.when(is_user, F.col("n"))).over(Window.partitionBy(*keys))

@@ -38,15 +38,20 @@ def write_clean_events(clean: DataFrame, path: str, batch: str | None = None) ->
     events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
+def source_folder(spark: SparkSession, path: str, source: str) -> str:
+    """The folder of one source in a table partitioned by ``source``."""
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return f"{path}/source={escape(source)}"
+
+
 def empty_sources(
     spark: SparkSession, path: str, sources: Sequence[str], schema: StructType = CLEAN_EVENT_SCHEMA
 ) -> None:
     """Replace the folders of sources that have no rows (any more) by empty ones."""
     columns = [f for f in schema if f.name != "source"]
     nothing = spark.createDataFrame([], StructType(columns))
-    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
     for source in sources:
-        nothing.write.mode("overwrite").parquet(f"{path}/source={escape(source)}")
+        nothing.write.mode("overwrite").parquet(source_folder(spark, path, source))
 
 
 def read_clean_events(
