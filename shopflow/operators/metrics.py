@@ -310,15 +310,6 @@ METRICS_DOCUMENT_SCHEMA = T.StructType(
     ]
 )
 
-METRICS_DOCUMENT_DDL = (
-    "revenue_by_brand map<string,double>, count_by_category map<string,bigint>, "
-    "hourly_stats array<struct<hour:int,count:bigint,sum:double,mean:double>>, "
-    "monthly_stats array<struct<year:int,month:int,count:bigint,sum:double,mean:double>>, "
-    "price_bucket_stats array<struct<price_bucket:string,count:bigint,mean:double,std:double,min:double,max:double>>, "
-    "total_events bigint, total_revenue double, unique_users bigint, unique_products bigint"
-)
-
-
 def metrics_document_from_groups(
     groups: DataFrame,
     top_brands_k: int = TOP_BRANDS_K,
