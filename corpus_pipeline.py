@@ -25,10 +25,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = near_duplicates(docs, "doc_id")
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the first row of each group of near duplicates, whether its id is missing, repeated or neither.
+
+    Rows are told apart by a key that is stored with them, so that it stays the same each time they are read.
+    """
+    path = scratch_path(spark, "corpus-keyed-rows")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    first = near_duplicates(keyed, "row_key").where("row_key = component_id").select("row_key")
+    return keyed.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

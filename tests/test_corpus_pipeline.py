@@ -1,0 +1,18 @@
+"""The stages from raw documents to token ids on small made-up documents."""
+
+import random
+
+import corpus_pipeline
+
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(11)
+    texts = [" ".join(rng.choices([f"word{i}" for i in range(500)], k=80)) for _ in range(6)]
+    ids = [None, None, 7, 7, 8, 9]
+    rows = [(i, t, "en", None, len(t)) for i, t in zip(ids, texts, strict=True)]
+    docs = spark.createDataFrame([*rows, *rows, rows[4], (3, texts[5], None, "a", None)], COLUMNS)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["text"], r["doc_id"] or 0) for r in kept.collect()) == sorted((t, i or 0) for i, t in zip(ids, texts, strict=True))
