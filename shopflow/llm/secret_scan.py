@@ -42,6 +42,10 @@ PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|((?:\\u[0-9A-Fa-f]{4})+)|\\x([0-9A-Fa-f]{2})")
 #: The shortest assignment has 12 characters, which base64 writes as 16.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 over several lines, which may be quoted or have their breaks written as escapes.
+LINE_BREAK = r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t>#*]*"
+WRAPPED = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}(?:{LINE_BREAK}[A-Za-z0-9+/_-]+)+(?:(?:{LINE_BREAK})?=+)?")
+LINE = re.compile(rf"(?:{LINE_BREAK})?([A-Za-z0-9+/_-]+)")
 
 #: A compressed layer is read up to this size; a larger one is reported, not read further.
 MAX_UNPACKED = 64 << 20
@@ -142,12 +146,42 @@ def unpacked(data: bytes) -> tuple[bytes | None, bool]:
     return (None, True) if len(result) > MAX_UNPACKED else (result, False)
 
 
+def wrapped_runs(text: str) -> Iterator[tuple[str, int, int]]:
+    """Base64 written over several lines, joined, with its start and end.
+
+    Lines of one length and a shorter last one belong together. As the first
+    line may differ, for a word before it, they are also joined with the line before.
+    """
+    for match in WRAPPED.finditer(text):
+        lines = [(m[1], *m.span(1)) for m in LINE.finditer(text, *match.span())]
+        first = 0
+        while first < len(lines):
+            width = len(lines[first][0])
+            end = first + 1
+            while end < len(lines) and len(lines[end][0]) == width:
+                end += 1
+            last = end + (end < len(lines) and len(lines[end][0]) < width)
+            for start in {first, max(0, first - 1)}:
+                if last - start > 1:
+                    stop = match.end() if last == len(lines) else lines[last - 1][2]
+                    yield "".join(line for line, _, _ in lines[start:last]), lines[start][1], stop
+            first = end
+
+
+def base64_runs(text: str) -> Iterator[tuple[str, int, int]]:
+    """Every base64 run without its padding, alone and joined with the lines around it, with its start and end."""
+    for match in BASE64.finditer(text):
+        run = match[0].rstrip("=")
+        if len(run) % 4 != 1:
+            yield run, *match.span()
+    for run, start, end in wrapped_runs(text):
+        yield run[: len(run) - (len(run) % 4 == 1)], start, end
+
+
 def base64_layers(layer: Layer) -> Iterator[Layer | None]:
     """The readable contents of base64 runs, unpacked where compressed; None for one too large to read."""
-    for match in BASE64.finditer(layer.text):
-        run = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(run) % 4 == 1:
-            continue
+    for run, first, last in base64_runs(layer.text):
+        run = run.replace("-", "+").replace("_", "/")
         try:
             data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
         except binascii.Error:
@@ -161,7 +195,7 @@ def base64_layers(layer: Layer) -> Iterator[Layer | None]:
             yield None
         text = readable(data)
         if text is not None:
-            start, end = layer.span(*match.span())
+            start, end = layer.span(first, last)
             yield Layer(text, np.full(len(text), start), np.full(len(text), end))
 
 

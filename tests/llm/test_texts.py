@@ -39,6 +39,22 @@ def test_secrets_below_layers_are_found_in_place(hidden):
     assert secret_scan.redacted(text) == "é😀 [secret] end"
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n> ", "\\n"])
+@pytest.mark.parametrize("width", [64, 76])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_secrets_in_wrapped_base64_are_found(pack, width, line_break):
+    rng = random.Random(width)
+    for before in range(90, 110):
+        # Made-up text in which the credential lies across or behind a line's end.
+        words = "".join(rng.choices("ghijklmnop ", k=before))
+        data = base64.b64encode(pack(f"{words} {OPEN} {words}".encode())).decode()
+        block = line_break.join(data[k : k + width] for k in range(0, len(data), width))
+        for start in ("data:\n", "data: "):
+            text = f"{start}{block}\n\nend"
+            assert (len(start), 0, len(start) + len(block)) in secret_scan.scan(text).spans
+            assert secret_scan.redacted(text) == f"{start}[secret]\n\nend"
+
+
 def test_open_secrets_follow_the_plain_rules(spark):
     rng = random.Random(4)
     parts = ["token", "=", ": ", '"', "API_KEY", "abcdef", "AKIA", "ABCDEFGH12345678", "0123abcd" * 3, "ſecret", "\n", "é"]
