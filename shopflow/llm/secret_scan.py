@@ -118,32 +118,46 @@ def unicode_decoded(match: re.Match) -> str:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else ""
 
 
-def readable(data: bytes) -> str | None:
-    """``data`` as text, if it is UTF-8 and has no control characters but white space."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c.isspace() for c in text) else None
+def readings(data: bytes) -> Iterator[str]:
+    """``data`` as UTF-8 with a mark for each wrong byte, and, if it has NULs, without them.
 
+    The latter shows the ASCII characters, and so the secrets, of UTF-16 and UTF-32 in either byte order.
+    """
+    yield data.decode(errors="replace")
+    if b"\0" in data:
+        yield data.replace(b"\0", b"").decode(errors="replace")
 
-def unpacked(data: bytes) -> tuple[bytes | None, bool]:
-    """Decompressed ``data`` (gzip, zlib, bzip2 or xz), and whether it was too large to read."""
+
+def decompressor(data: bytes):
+    """A reader for gzip, zlib, bzip2 or xz, by the first bytes of ``data``; None for anything else."""
     if data[:2] == b"\x1f\x8b":
-        reader = zlib.decompressobj(zlib.MAX_WBITS | 16)
-    elif data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2], "big") % 31 == 0:
-        reader = zlib.decompressobj()
-    elif data[:3] == b"BZh":
-        reader = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        reader = lzma.LZMADecompressor()
-    else:
-        return None, False
-    try:
-        result = reader.decompress(data, MAX_UNPACKED + 1)
-    except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
-        return None, False
-    return (None, True) if len(result) > MAX_UNPACKED else (result, False)
+        return zlib.decompressobj(zlib.MAX_WBITS | 16)
+    if data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2], "big") % 31 == 0:
+        return zlib.decompressobj()
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    if data[:6] == b"\xfd7zXZ\x00":
+        return lzma.LZMADecompressor()
+    return None
+
+
+def unpacked(data: bytes) -> tuple[bytes | None, bool]:
+    """Decompressed ``data``, and whether it was too large to read.
+
+    Compressed parts that follow one another are joined; what follows them uncompressed is kept as it is.
+    """
+    parts, size = [], 0
+    while reader := decompressor(data):
+        try:
+            part = reader.decompress(data, MAX_UNPACKED + 1 - size)
+        except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
+            break
+        parts.append(part)
+        size += len(part)
+        if size > MAX_UNPACKED:
+            return None, True
+        data = reader.unused_data.lstrip(b"\0")
+    return (b"".join([*parts, data]), False) if parts else (None, False)
 
 
 def wrapped_runs(text: str) -> Iterator[tuple[str, int, int]]:
@@ -179,24 +193,24 @@ def base64_runs(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def base64_layers(layer: Layer) -> Iterator[Layer | None]:
-    """The readable contents of base64 runs, unpacked where compressed; None for one too large to read."""
+    """The contents of base64 runs, unpacked where compressed; None for one too large to read."""
     for run, first, last in base64_runs(layer.text):
         run = run.replace("-", "+").replace("_", "/")
         try:
             data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
         except binascii.Error:
             continue
+        met = set()
         compressed, too_large = unpacked(data)
-        while compressed is not None:
-            data = compressed
-            compressed, again = unpacked(data)
-            too_large |= again
+        while compressed is not None and compressed not in met:
+            met.add(data := compressed)
+            compressed, too_large = unpacked(data)
         if too_large:
             yield None
-        text = readable(data)
-        if text is not None:
-            start, end = layer.span(first, last)
-            yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+            continue
+        start, end = layer.span(first, last)
+        for text in readings(data):
+            yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
 
 
 def unwrapped(layer: Layer) -> Iterator[Layer | None]:

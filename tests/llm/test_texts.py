@@ -1,9 +1,12 @@
 """Languages, licenses, secrets, mixing and chat formatting on small made-up rows."""
 
 import base64
+import bz2
 import gzip
+import io
 import random
 import re
+import tarfile
 import urllib.parse
 from collections import Counter
 
@@ -55,6 +58,42 @@ def test_secrets_in_wrapped_base64_are_found(pack, width, line_break):
             assert secret_scan.redacted(text) == f"{start}[secret]\n\nend"
 
 
+def archive(text):
+    packed = io.BytesIO()
+    with tarfile.open(fileobj=packed, mode="w") as files:
+        entry = tarfile.TarInfo("settings")
+        entry.size = len(text)
+        files.addfile(entry, io.BytesIO(text.encode()))
+    return packed.getvalue()
+
+
+@pytest.mark.parametrize(
+    "data",
+    [
+        b"\xef\xbb\xbf" + OPEN.encode(),
+        f"👩\u200d💻 so\xadft \x1b[1m {OPEN}".encode(),
+        b"\xff\xfe\x80 " + OPEN.encode(),
+        OPEN.encode("utf-16"),
+        OPEN.encode("utf-16-be"),
+        archive(OPEN),
+        gzip.compress(archive(OPEN)),
+        gzip.compress(b"first ") + gzip.compress(OPEN.encode()),
+        bz2.compress(b"first ") + bz2.compress(OPEN.encode()),
+        gzip.compress(b"first ") + OPEN.encode(),
+        b"\xff " + encoded(OPEN).encode(),
+    ],
+)
+def test_secrets_among_unusual_bytes_are_found(data):
+    hidden = base64.b64encode(data).decode()
+    assert secret_scan.redacted(f"a {hidden} b") == "a [secret] b"
+
+
+def test_secrets_of_a_layer_too_large_are_counted(monkeypatch):
+    monkeypatch.setattr(secret_scan, "MAX_UNPACKED", 1000)
+    hidden = base64.b64encode(gzip.compress(b"a" * 600) + gzip.compress(b"b" * 600)).decode()
+    assert secret_scan.scan(hidden).unread_layers == 1
+
+
 def test_open_secrets_follow_the_plain_rules(spark):
     rng = random.Random(4)
     parts = ["token", "=", ": ", '"', "API_KEY", "abcdef", "AKIA", "ABCDEFGH12345678", "0123abcd" * 3, "ſecret", "\n", "é"]
