@@ -19,8 +19,14 @@ from shopflow.session import scratch_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no language fits better than the others."""
-    known = identify_languages(docs, learned_classifier(docs))
+    """Drop documents without letters and those that no language fits better than the others.
+
+    When no document names its language there is nothing to compare with, and all that have letters stay.
+    """
+    classifier = learned_classifier(docs)
+    if not classifier.samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = identify_languages(docs, classifier)
     return known.where(~F.col("rejected")).select(docs.columns)
 
 

@@ -23,6 +23,8 @@ UNDETERMINED = "und"
 #: Sample text kept of each language, in bytes, and the most of it that one document gives.
 DICTIONARY_BYTES = 32 << 10
 DOCUMENT_CHARACTERS = 2000
+#: So many times the sample text is drawn, so that chance does not leave a dictionary short.
+SAMPLE_MARGIN = 4
 
 #: Texts are compressed in pieces of this many bytes.
 PIECE_BYTES = 1 << 10
@@ -90,19 +92,24 @@ class CompressionClassifier:
 def learned_classifier(labelled: DataFrame) -> CompressionClassifier:
     """Dictionaries from ``text`` and ``lang`` of a bounded random sample of ``labelled``.
 
-    Each language gives about ``DICTIONARY_BYTES``, from the start of documents
-    chosen by a hash of their text. Rows without text or language are ignored.
+    Each language gives ``DICTIONARY_BYTES``, or all it has, from the start of
+    documents chosen by a hash of their text. The chance of a text to be chosen
+    follows from the letters in its language's distinct texts, so neither copies
+    nor short texts leave a dictionary short. Rows without text or language are ignored.
     """
-    wanted = 4 * DICTIONARY_BYTES // DOCUMENT_CHARACTERS
     usable = labelled.where("text is not null and lang is not null")
-    counts = {lang: n for lang, n in usable.groupBy("lang").count().collect()}
+    head = F.substring("text", 1, DOCUMENT_CHARACTERS)
+    size = F.octet_length(F.regexp_replace(head, r"[\x00-@\[-`{-\x7F]+", " "))
+    texts = usable.select("lang", F.xxhash64("text", F.lit("sample")).alias("draw"), size.alias("size"))
+    distinct = texts.groupBy("lang", "draw").agg(F.max("size").alias("size"))
+    counts = {lang: n for lang, n in distinct.groupBy("lang").agg(F.sum("size")).collect()}
     if not counts:
         return CompressionClassifier({})
     share = F.lit(1.0)
     for lang, n in counts.items():
-        share = F.when(F.col("lang") == lang, min(1.0, wanted / n)).otherwise(share)
+        share = F.when(F.col("lang") == lang, min(1.0, SAMPLE_MARGIN * DICTIONARY_BYTES / max(1, n))).otherwise(share)
     chance = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    rows = usable.where(chance < share).select("lang", F.substring("text", 1, DOCUMENT_CHARACTERS).alias("text"), chance.alias("order"))
+    rows = usable.where(chance < share).select("lang", head.alias("text"), chance.alias("order"))
     samples: dict[str, bytes] = dict.fromkeys(counts, b"")
     for lang, text, _ in sorted(rows.distinct().collect(), key=lambda r: (r["order"], r["text"])):
         if len(samples[lang]) < DICTIONARY_BYTES:

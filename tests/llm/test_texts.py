@@ -128,6 +128,16 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_copies_and_short_texts_leave_no_dictionary_short(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=7))
+    rows = [("copied", "one text of many copies " + word())] * 20000 + [("copied", f"{word()} {word()}") for _ in range(20)]
+    rows += [("short", " ".join(word() for _ in range(12))) for _ in range(3000)]
+    learned = language_id.learned_classifier(spark.createDataFrame(rows, "lang string, text string"))
+    assert len(learned.samples["short"]) == language_id.DICTIONARY_BYTES
+    assert all(text.encode() in learned.samples["copied"] for _, text in rows[:20020])
+
+
 def test_changed_and_repeated_notices(spark):
     rng = random.Random(8)
     noise = lambda: " ".join(rng.choices("wood stone the a of river license to".split(), k=60))

@@ -16,3 +16,9 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     kept = corpus_pipeline.one_of_each_group(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r["text"], r["doc_id"] or 0) for r in kept.collect()) == sorted((t, i or 0) for i, t in zip(ids, texts, strict=True))
+
+
+def test_documents_stay_when_none_names_its_language(spark):
+    rows = [(1, "some words", None, "a", 10), (None, "des mots é", None, None, 10), (3, "12 !", None, "a", 4), (4, None, None, "a", None)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert sorted(r["text"] for r in kept.collect()) == ["des mots é", "some words"]
