@@ -84,21 +84,20 @@ def smallest_reached(ids: np.ndarray, other_ids: np.ndarray, linked: np.ndarray)
 
 
 def _unit_vectors(df: DataFrame, dimension: int) -> DataFrame:
-    """``id``, ``label`` and the rotated unit vector of the usable rows, as bytes."""
+    """``df`` (``row``, ``id``, ``label``, ``vector``) with the rotated unit vector as bytes, null if there is none."""
     turn = rotation(dimension)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, vectors = usable_vectors(batch.column(2), dimension)
+            at, vectors = usable_vectors(batch.column(3), dimension)
             scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
             units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-            turned = np.einsum("ij,jk->ik", units, turn)
-            columns = [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at))]
-            columns.append(pa.array([row.tobytes() for row in turned], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "label", "unit"])
+            turned = dict(zip(at.tolist(), np.einsum("ij,jk->ik", units, turn), strict=True))
+            unit = pa.array([turned[k].tobytes() if k in turned else None for k in range(batch.num_rows)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], unit], names=["row", "id", "label", "unit"])
 
     label = df.schema["label"].dataType.simpleString()
-    return df.where("label is not null and id is not null").mapInArrow(run, f"id long, label {label}, unit binary")
+    return df.select("row", "id", "label", "vector").mapInArrow(run, f"row long, id long, label {label}, unit binary")
 
 
 def _entries(classes: DataFrame, dimension: int, min_cosine: float) -> DataFrame:
@@ -196,38 +195,46 @@ def linked_vectors(
     """How many vectors of the same label are similar to each, and the group they form.
 
     Returns ``id_column``, ``n_links``, ``component_id`` (smallest id reachable
-    over links) and ``kept`` (whether the row is its group's smallest). A vector
-    that is null, zero, of an unusual length or holds a null or non-finite
-    component has no links, nor has one without a label. Ids are taken to be
-    distinct; other columns are ignored.
+    over links) and ``kept`` for every row. One row of each group is kept, the
+    first that has the smallest id. A vector that is null, zero, of an unusual
+    length or holds a null or non-finite component has no links, nor has one
+    without a label. Rows that repeat an id, or have none, are linked by their
+    own vector like any other; other columns are ignored.
     """
     source = df.select(F.col(id_column).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     dimension = common_dimension(source, "vector")
-    links = df.sparkSession.createDataFrame([], "id long, n_links long, component long")
+    source = source.withColumn("row", F.monotonically_increasing_id())
+    smallest = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
     if dimension:
-        links = _links(_unit_vectors(source, dimension), dimension, min_cosine)
-    joined = source.select("id").join(links, "id", "left")
-    group = F.coalesce("component", "id")
-    return joined.select(
+        points = materialize(_unit_vectors(source, dimension).withColumn("same", F.sha2("unit", 256)))
+        usable = F.col("unit").isNotNull() & F.col("label").isNotNull()
+        alone = points.where(~usable).select("id", "row", F.lit(0).cast("long").alias("n_links"), smallest.alias("smallest"))
+        found = alone.unionByName(_links(points.where(usable), smallest, dimension, min_cosine))
+    else:
+        found = source.select("id", "row", F.lit(0).cast("long").alias("n_links"), smallest.alias("smallest"))
+    return found.select(
         F.col("id").alias(id_column),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        group.alias("component_id"),
-        (group == F.col("id")).alias("kept"),
+        "n_links",
+        F.col("smallest.id").alias("component_id"),
+        (F.col("smallest.row") == F.col("row")).alias("kept"),
     )
 
 
-def _links(points: DataFrame, dimension: int, min_cosine: float) -> DataFrame:
-    """``id``, ``n_links`` and ``component`` of the usable vectors."""
-    points = materialize(points.withColumn("same", F.sha2("unit", 256)))
-    grouped = points.groupBy("label", "same").agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("unit").alias("unit"))
+def _links(points: DataFrame, smallest: Column, dimension: int, min_cosine: float) -> DataFrame:
+    """``id``, ``row`` and ``n_links`` of the usable vectors, and what is ``smallest`` in their group."""
+    grouped = points.groupBy("label", "same").agg(
+        F.min("row").alias("rep"), F.count("*").alias("copies"), F.first("unit").alias("unit"), F.min(smallest).alias("first")
+    )
     classes = materialize(grouped)
     key = ["label", "block", "cell", "left", "right"]
     compared = _in_pieces(_entries(classes, dimension, min_cosine)).groupBy(*key)
     found = materialize(compared.applyInArrow(_compared(min_cosine), "rep long, links long, reached long"))
     components = connected_components(found.select(F.col("rep").alias("a"), F.col("reached").alias("b")))
     counts = found.groupBy("rep").agg(F.sum("links").alias("links"))
-    named = classes.select("label", "same", "rep", "copies").join(counts, "rep", "left")
+    named = classes.select("label", "same", "rep", "copies", "first").join(counts, "rep", "left")
     named = named.join(components, named["rep"] == components["node"], "left")
+    named = materialize(named.withColumn("component", F.coalesce("component", "rep")))
+    named = named.join(named.groupBy("component").agg(F.min("first").alias("smallest")), "component")
     total = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    members = points.select("id", "label", "same").join(named, ["label", "same"])
-    return members.select("id", total.alias("n_links"), F.coalesce("component", "rep").alias("component"))
+    members = points.select("id", "row", "label", "same").join(named, ["label", "same"])
+    return members.select("id", "row", total.alias("n_links"), "smallest")

@@ -69,3 +69,12 @@ def test_links_equal_brute_force(spark, monkeypatch, piece_rows):
 
 def test_links_of_an_empty_table(spark):
     assert vector_links.linked_vectors(table(spark, vectors(1)).limit(0), 0.93).collect() == []
+
+
+def test_repeated_and_missing_ids_give_one_result_a_row(spark):
+    a, b, c = [1.0, 0.0, 0.0, 0.0], [0.0, 1.0, 0.0, 0.0], [0.0, 0.0, 1.0, 0.0]
+    rows = [(5, a, 1)] * 3 + [(4, a, 1), (5, b, 1), (None, b, 1), (None, c, 1), (5, None, 1), (5, a, None)]
+    found = vector_links.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.93)
+    want = [(5, 3, 4, False)] * 3 + [(4, 3, 4, True), (5, 1, 5, True), (None, 1, 5, False), (None, 0, None, True)]
+    want += [(5, 0, 5, True)] * 2
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
