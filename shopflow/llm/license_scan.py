@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,12 +19,47 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.text_columns import TextFunction, with_text_columns
 
-#: Notices and license texts by SPDX identifier.
+#: GNU licenses: the word after GNU, and the versions with the dates in their titles.
+GNU = {
+    "GPL": ("", {"2.0": "June 1991", "3.0": "29 June 2007"}),
+    "LGPL": ("Lesser ", {"2.1": "February 1999", "3.0": "29 June 2007"}),
+    "AGPL": ("Affero ", {"3.0": "19 November 2007"}),
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: Licenses that notices call by name.
+NAMED = {
+    "MIT": "MIT",
+    "ISC": "ISC",
+    "Zlib": "zlib",
+    "BSL-1.0": "Boost Software",
+    "BSD": "BSD",
+    "BSD-2-Clause": "BSD 2-Clause",
+    "BSD-3-Clause": "BSD 3-Clause",
+}
+
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met: Redistributions of source code must retain the above copyright
+    notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the
+    above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+    materials provided with the distribution."""
+BSD_NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+    promote products derived from this software without specific prior written permission."""
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+    IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+    PARTICULAR PURPOSE ARE DISCLAIMED."""
+
+#: Notices and license texts by SPDX identifier, which a word for their form may follow.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.",
+    "EPL-2.0": "Licensed under the Eclipse Public License, version 2.0.",
     "MIT text": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software without
         restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -37,12 +72,50 @@ TEMPLATES = {
         http://www.apache.org/licenses/LICENSE-2.0. Unless required by applicable law or agreed to in
         writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
         WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
-    "GPL-3.0 header": """This program is free software: you can redistribute it and/or modify it under the
-        terms of the GNU General Public License as published by the Free Software Foundation, either
-        version 3 of the License, or (at your option) any later version. This program is distributed in
-        the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
-        MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
+    "BSD-2-Clause text": f"{BSD_CONDITIONS} {BSD_DISCLAIMER}",
+    "BSD-3-Clause text": f"{BSD_CONDITIONS} {BSD_NAMES} {BSD_DISCLAIMER}",
+    "ISC text": """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+        without fee is hereby granted, provided that the above copyright notice and this permission notice
+        appear in all copies.""",
+    "MPL-2.0 header": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
+        copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "Unlicense text": "This is free and unencumbered software released into the public domain.",
 }
+TEMPLATES |= {name: f"Released under the {called} License." for name, called in NAMED.items()}
+for _name, (_kind, _versions) in GNU.items():
+    for _version, _date in _versions.items():
+        _called, _number = f"GNU {_kind}General Public License", _version.removesuffix(".0")
+        TEMPLATES |= {
+            f"{_name}-{_version}": f"This work is licensed under the {_called}, version {_number}.",
+            f"{_name}-{_version} title": f"{_called} Version {_number}, {_date}",
+            f"{_name}-{_version} header": f"""This program is free software: you can redistribute it and/or modify it
+                under the terms of the {_called} as published by the Free Software Foundation, either version {_number}
+                of the License, or (at your option) any later version. This program is distributed in the hope that it
+                will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or
+                FITNESS FOR A PARTICULAR PURPOSE.""",
+        }
+for _name, _called in CREATIVE_COMMONS.items():
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        TEMPLATES |= {
+            f"CC-{_name}-{_version}": f"Licensed under CC {_name} {_version}.",
+            f"CC-{_name}-{_version} notice": f"""licensed under a Creative Commons {_called} {_version}
+                International License""",
+        }
+TEMPLATES |= {f"{n} identifier": f"SPDX-License-Identifier: {n}" for n in list(TEMPLATES) if " " not in n and n != "BSD"}
+
+#: Names that a text must hold if the template does.
+NAMES = re.compile(rb"(?<![0-9a-z])(?:apache|mit|isc|zlib|boost|bsd|mozilla|mpl|eclipse|epl|gnu|[al]?gpl|cc|commons)(?![0-9a-z])")
+#: Version numbers, which a text must hold in full; a last zero does not matter.
+VERSION = re.compile(rb"\d+(?:\.\d+)*")
+MORE_VERSION = re.compile(rb"(?:\.\d+)+")
+#: For templates with the first word, what tells the members of their family apart: text and template must hold the same.
+VARIANTS = [
+    (b"gnu", re.compile(rb"gnu\W+(\w+)")),
+    (b"cc", re.compile(rb"\b(nc|sa|nd)\b")),
+    (b"commons", re.compile(rb"(non-?commercial|share-?alike|no-?deriv)")),
+    (b"bsd", re.compile(rb"\b(clause)\b")),
+    (b"redistributions", re.compile(rb"\b(endorse|advertising)\b")),
+]
 
 #: The share of a template's words that a text must hold in order.
 MIN_COVERAGE = 0.8
@@ -94,40 +167,64 @@ def aligned(text: Sequence[bytes], template: Sequence[bytes]) -> list[tuple[int,
 
 @dataclass(frozen=True)
 class Template:
-    """A license text as words, and the words of which a covered text must hold at least one."""
+    """A license text as words, the words of which a covered text must hold at least one, and what it must say exactly."""
 
     name: str
     words: tuple[bytes, ...]
     seeds: dict[bytes, tuple[int, ...]]
+    required: frozenset[bytes]
+    variants: tuple[tuple[re.Pattern, frozenset[bytes]], ...]
+
+    def named_in(self, data: bytes) -> bool:
+        """Whether the lower-cased ``data`` names this license, and not a relative with most words in common."""
+        return self.required <= exact_words(data) and all(told(p, data) == words for p, words in self.variants)
+
+
+def exact_words(data: bytes) -> frozenset[bytes]:
+    """License names and version numbers."""
+    return frozenset([*NAMES.findall(data), *(v.removesuffix(b".0") for v in VERSION.findall(data))])
+
+
+def told(pattern: re.Pattern, data: bytes) -> frozenset[bytes]:
+    return frozenset(word.replace(b"-", b"") for word in pattern.findall(data))
 
 
 def prepared(name: str, text: str, min_coverage: float) -> Template:
-    """The longest words are seeds, until a text without any of them would lack too much of the template."""
-    words = tuple(WORD.findall(text.lower().encode()))
+    """A license's name is the seed, or else the longest words, until a text without any would lack too much."""
+    data = text.lower().encode()
+    words = tuple(WORD.findall(data))
+    required = exact_words(data)
+    variants = tuple((pattern, told(pattern, data)) for family, pattern in VARIANTS if family in words)
     seeds: dict[bytes, tuple[int, ...]] = {}
-    for word in sorted(set(words), key=lambda w: (-len(w), w)):
+    names = set(NAMES.findall(data))
+    for word in sorted(set(words), key=lambda w: (w not in names, -len(w), w)):
         seeds[word] = tuple(k for k, w in enumerate(words) if w == word)
-        if sum(map(len, seeds.values())) > (1 - min_coverage) * len(words) + 1e-9:
+        if names or sum(map(len, seeds.values())) > (1 - min_coverage) * len(words) + 1e-9:
             break
-    return Template(name, words, seeds)
+    return Template(name, words, seeds, required, variants)
+
 
+def notices(
+    words: Sequence[bytes], places: Sequence[int], template: Template, min_coverage: float, part: Callable[[int, int], bytes]
+) -> Iterator[tuple[int, int, float]]:
+    """First word, end and coverage of every place in ``words`` that follows ``template``; none overlap.
 
-def notices(words: Sequence[bytes], template: Template, min_coverage: float) -> Iterator[tuple[int, int, float]]:
-    """First word, end and coverage of every place in ``words`` that follows ``template``; none overlap."""
+    ``places`` are the positions of its seeds, and ``part`` gives the text from one word to another.
+    """
     size = len(template.words)
     slack = size // 4 + 2
     done = 0
-    for at, word in enumerate(words):
-        if at < done or word not in template.seeds:
+    for at in places:
+        if at < done:
             continue
         best = (0.0, 0, 0)
-        for offset in template.seeds[word]:
+        for offset in template.seeds[words[at]]:
             start = max(done, at - offset - slack)
             pairs = aligned(words[start : at - offset + size + slack], template.words)
             if pairs:
                 best = max(best, (len(pairs) / size, -(start + pairs[0][0]), start + pairs[-1][0] + 1))
         coverage, start, end = best
-        if coverage >= min_coverage:
+        if coverage >= min_coverage and template.named_in(part(-start, end)):
             yield -start, end, coverage
             done = end
 
@@ -149,12 +246,25 @@ class LicenseScanner:
         """``license``, ``coverage``, ``start`` and ``end`` (code points) of each notice, by place."""
         data = (text or "").encode("utf-8", "replace").lower()
         words = data.translate(WORD_BYTES).split()
-        if self.seeds.isdisjoint(words):
-            return []
-        found = [(s, e, t.name, c) for t in self.templates for s, e, c in notices(words, t, self.min_coverage)]
-        if not found:
-            return []
-        spans = [m.span() for m in WORD.finditer(data)]
+        places: dict[bytes, list[int]] = {}
+        if not self.seeds.isdisjoint(words):
+            for at, word in enumerate(words):
+                if word in self.seeds:
+                    places.setdefault(word, []).append(at)
+        spans: list[tuple[int, int]] = []
+
+        def part(first: int, end: int) -> bytes:
+            """The text of these words, with the whole of a version number at its end."""
+            if not spans:
+                spans.extend(m.span() for m in WORD.finditer(data))
+            last = spans[end - 1][1]
+            more = MORE_VERSION.match(data, last) if data[last - 1 : last].isdigit() else None
+            return data[spans[first][0] : more.end() if more else last]
+
+        found = []
+        for template in self.templates:
+            at = sorted(k for seed in template.seeds for k in places.get(seed, ()))
+            found += [(s, e, template.name, c) for s, e, c in notices(words, at, template, self.min_coverage, part)]
         return [
             {"license": name, "coverage": c, "start": characters(data, spans[s][0]), "end": characters(data, spans[e - 1][1])}
             for s, e, name, c in sorted(found)
@@ -170,8 +280,9 @@ def scan_licenses(
 ) -> DataFrame:
     """``df`` with ``notices``: the license notices in the whole of each text, and ``license``, the best covered.
 
-    A notice counts from ``min_coverage`` of its template's words on; case,
-    signs and line breaks do not matter, and one text may hold several. ``license``
+    A notice counts from ``min_coverage`` of its template's words on, if it has
+    the license's name, version and variant exactly; case, signs and line breaks
+    do not matter, and one text may hold several. ``license``
     is null without any, and the first in the text in a tie. A null text has
     none. Repeated rows stay; clashing columns are replaced.
     """

@@ -151,6 +151,38 @@ def test_changed_and_repeated_notices(spark):
     assert [found[i]["license"] for i in (2, 3, 4)] == [None] * 3
 
 
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        ("Licensed under CC BY 4.0", "CC-BY-4.0"),
+        ("Licensed under CC BY-NC-SA 3.0.", "CC-BY-NC-SA-3.0"),
+        ("Licensed under CC BY-NC 1.0.", None),
+        ("This is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License", "CC-BY-SA-3.0 notice"),
+        ("Released under the BSD License", "BSD"),
+        ("Released under the BSD 3-Clause License", "BSD-3-Clause"),
+        ("Released under the Foo License", None),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.0", "LGPL-3.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+        ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+        ("Licensed under the Mozilla Public License, version 2.0", "MPL-2.0"),
+        ("Licensed under the Apache License, Version 1.1.", None),
+        ("// SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1 identifier"),
+        (license_scan.TEMPLATES["BSD-3-Clause text"].replace("the copyright holder ", "Foo "), "BSD-3-Clause text"),
+        (license_scan.TEMPLATES["BSD-2-Clause text"], "BSD-2-Clause text"),
+    ],
+)
+def test_related_licenses_are_told_apart(text, name):
+    found = license_scan.LicenseScanner(license_scan.TEMPLATES, license_scan.MIN_COVERAGE).scan(f"some words. {text} more words")
+    assert {n["license"] for n in found} == ({name} if name else set())
+
+
+def test_every_template_finds_itself():
+    scanner = license_scan.LicenseScanner(license_scan.TEMPLATES, license_scan.MIN_COVERAGE)
+    for name, text in license_scan.TEMPLATES.items():
+        assert (name, 1.0) in {(n["license"], n["coverage"]) for n in scanner.scan(text)}
+
+
 def test_alignment_keeps_the_longest_order():
     rng = random.Random(9)
     for _ in range(200):
