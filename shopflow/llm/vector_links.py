@@ -234,7 +234,9 @@ def _links(points: DataFrame, smallest: Column, dimension: int, min_cosine: floa
     named = classes.select("label", "same", "rep", "copies", "first").join(counts, "rep", "left")
     named = named.join(components, named["rep"] == components["node"], "left")
     named = materialize(named.withColumn("component", F.coalesce("component", "rep")))
-    named = named.join(named.groupBy("component").agg(F.min("first").alias("smallest")), "component")
+    # Stored first, so that the join does not share the aggregation's partitions and can split a large group.
+    groups = materialize(named.groupBy("component").agg(F.min("first").alias("smallest")))
+    named = named.join(groups, "component")
     total = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     members = points.select("id", "row", "label", "same").join(named, ["label", "same"])
     return members.select("id", "row", total.alias("n_links"), "smallest")
