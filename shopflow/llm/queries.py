@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe_codec, language_id, license_scan, mixing, neighbours, secret_scan, simhash, vector_links
+from shopflow.llm import (
+    bpe_codec,
+    hard_negatives,
+    language_id,
+    license_scan,
+    mixing,
+    neighbours,
+    secret_scan,
+    simhash,
+    top_products,
+    vector_codes,
+    vector_links,
+)
 from shopflow.llm import token_counts as tokens
 
 
@@ -69,3 +81,22 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of vectors that share a label and are nearly the same."""
     return vector_links.linked_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), min_cosine=0.93)
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty vectors with the highest inner product with every twentieth one."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return top_products.top_products(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh one counts as the next of the ten labels."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    labelled = vectors.withColumn("label", label)
+    return hard_negatives.hard_negatives(labelled, labelled.where("vec_id % 100 = 0"))
+
+
+def vector_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as a code of sixteen codebook entries, with its error."""
+    return vector_codes.compressed(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
