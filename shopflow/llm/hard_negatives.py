@@ -124,10 +124,13 @@ class InRanges:
         return [self.rows[anchor], part, self.anchors.ids[anchor], ids, scores]
 
 
-def best_in_ranges(anchors: DataFrame, rows: DataFrame, k: int, same_label: bool) -> DataFrame:
-    """For each ``row`` of ``anchors`` and ``part`` (the place of a range), the first ``k`` rows with their ``rank``."""
+def best_in_ranges(anchors: DataFrame, partitions: int, rows: DataFrame, k: int, same_label: bool) -> DataFrame:
+    """For each ``row`` of ``anchors`` and ``part`` (the place of a range), the first ``k`` rows with their ``rank``.
+
+    The anchors are put into few ``partitions``, as each of them meets each partition of rows in a task of its own.
+    """
     found = search_blocks(
-        materialize(in_blocks(anchors, QUERY_BLOCK_ROWS)),
+        materialize(in_blocks(anchors.repartition(partitions), QUERY_BLOCK_ROWS)),
         rows,
         lambda block: InRanges(block, k, same_label),
         "row long, part int, anchor_id long, id long, score long",
@@ -197,10 +200,10 @@ def hard_negatives(
     # One copy more than wanted, as an anchor's own row is left out.
     copies = max(positives, negatives) + 1
     stored = materialize(in_blocks(together.drop("nearest"), BLOCK_ROWS, copies))
-    asked = labelled(anchors).repartition(partitions_for(anchors.count(), QUERY_BLOCK_ROWS))
-    asked = materialize(asked.mapInArrow(with_angles, columns).drop("nearest").withColumn("row", F.monotonically_increasing_id()))
+    partitions = partitions_for(anchors.count(), QUERY_BLOCK_ROWS)
+    asked = materialize(labelled(anchors).mapInArrow(with_angles, columns).drop("nearest").withColumn("row", F.monotonically_increasing_id()))
     anywhere = [F.array(F.lit(bound).cast("long")).alias(name) for name, bound in ALL_SCORES.items()]
-    best = best_in_ranges(asked.select("*", *anywhere), stored, positives, same_label=True)
+    best = best_in_ranges(asked.select("*", *anywhere), partitions, stored, positives, same_label=True)
     positive = materialize(best.select("row", F.col("rank").alias("place"), F.col("id").alias("positive_id"), F.col("score").alias("positive_score")))
     scores = F.array_sort(F.collect_list(F.struct("place", "positive_score")))["positive_score"]
     ranges = asked.join(positive.groupBy("row").agg(scores.alias("scores")), "row")
@@ -211,7 +214,7 @@ def hard_negatives(
         F.concat(F.transform("scores", bound), F.array_repeat(F.lit(none[name]).cast("long"), F.lit(positives) - F.size("scores"))).alias(name)
         for name, bound in bounds.items()
     ]
-    found = best_in_ranges(ranges.select(*asked.columns, *padded), stored, negatives, same_label=False)
+    found = best_in_ranges(ranges.select(*asked.columns, *padded), partitions, stored, negatives, same_label=False)
     found = found.withColumn("place", F.col("part") + 1).join(positive, ["row", "place"])
     return found.select(
         "anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
