@@ -14,6 +14,7 @@ import binascii
 import bz2
 import gzip
 import hashlib
+import itertools
 import lzma
 import re
 import urllib.parse
@@ -38,17 +39,25 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED = 6
 
-PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+#: An escaped percent sign may itself be escaped, any number of times.
+PERCENT = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+ESCAPED_PERCENT = re.compile(r"%(?:25)+(?=[0-9A-Fa-f]{2})")
+#: Bytes written as in a URL: letters, digits and a few signs stand for themselves.
+URL_BYTES = re.compile(r"(?:[A-Za-z0-9_.~*()'!/-]|%[0-9A-Fa-f]{2})++")
 UNICODE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|((?:\\u[0-9A-Fa-f]{4})+)|\\x([0-9A-Fa-f]{2})")
 #: The shortest assignment has 12 characters, which base64 writes as 16.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Base64 over several lines, which may be quoted or have their breaks written as escapes.
 LINE_BREAK = r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t>#*]*"
-WRAPPED = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}(?:{LINE_BREAK}[A-Za-z0-9+/_-]+)+(?:(?:{LINE_BREAK})?=+)?")
+#: A run is taken whole or not at all, so that one without line breaks is read once.
+WRAPPED = re.compile(
+    rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{16,}}+(?:{LINE_BREAK}[A-Za-z0-9+/_-]++)+(?:(?:{LINE_BREAK})?=+)?"
+)
 LINE = re.compile(rf"(?:{LINE_BREAK})?([A-Za-z0-9+/_-]+)")
 
-#: A compressed layer is read up to this size; a larger one is reported, not read further.
-MAX_UNPACKED = 64 << 20
+#: Decompressed data is scanned in pieces of this size, each with the end of the one before.
+PIECE_BYTES = 16 << 20
+OVERLAP_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -106,7 +115,7 @@ def replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
 
 
 def percent_decoded(match: re.Match) -> str:
-    return urllib.parse.unquote(match[0], errors="replace")
+    return urllib.parse.unquote(ESCAPED_PERCENT.sub("%", match[0]), errors="replace")
 
 
 def unicode_decoded(match: re.Match) -> str:
@@ -141,23 +150,57 @@ def decompressor(data: bytes):
     return None
 
 
-def unpacked(data: bytes) -> tuple[bytes | None, bool]:
-    """Decompressed ``data``, and whether it was too large to read.
-
-    Compressed parts that follow one another are joined; what follows them uncompressed is kept as it is.
-    """
-    parts, size = [], 0
-    while reader := decompressor(data):
-        try:
-            part = reader.decompress(data, MAX_UNPACKED + 1 - size)
-        except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
+def expanded(reader, data: bytes) -> Iterator[bytes]:
+    """What ``reader`` makes of ``data``, in chunks of limited size."""
+    while True:
+        chunk = reader.decompress(data, PIECE_BYTES)
+        if chunk:
+            yield chunk
+        data = getattr(reader, "unconsumed_tail", b"")
+        if reader.eof or not (chunk or data):
+            return
+
+
+def unpacked(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Compressed parts that follow one another, unpacked, and then the rest as it is, also after an error."""
+    reader, held = None, b""
+    for chunk in chunks:
+        held += chunk
+        while held:
+            reader = reader or decompressor(held)
+            if reader is None:
+                yield held
+                yield from chunks
+                return
+            try:
+                yield from expanded(reader, held)
+            except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
+                yield held
+                yield from chunks
+                return
+            held = b""
+            if reader.eof:
+                held, reader = reader.unused_data.lstrip(b"\0"), None
+
+
+def contents(data: bytes) -> Iterator[bytes]:
+    """``data`` in overlapping pieces, unpacked as often as it is compressed."""
+    chunks, met = iter([data]), set()
+    while True:
+        first = next(chunks, b"")
+        chunks = itertools.chain([first], chunks)
+        start = hashlib.sha256(first).digest()
+        if decompressor(first) is None or start in met:
             break
-        parts.append(part)
-        size += len(part)
-        if size > MAX_UNPACKED:
-            return None, True
-        data = reader.unused_data.lstrip(b"\0")
-    return (b"".join([*parts, data]), False) if parts else (None, False)
+        met.add(start)
+        chunks = unpacked(chunks)
+    piece = b""
+    for chunk in chunks:
+        piece += chunk
+        if len(piece) > PIECE_BYTES:
+            yield piece
+            piece = piece[-OVERLAP_BYTES:]
+    yield piece
 
 
 def wrapped_runs(text: str) -> Iterator[tuple[str, int, int]]:
@@ -192,31 +235,37 @@ def base64_runs(text: str) -> Iterator[tuple[str, int, int]]:
         yield run[: len(run) - (len(run) % 4 == 1)], start, end
 
 
-def base64_layers(layer: Layer) -> Iterator[Layer | None]:
-    """The contents of base64 runs, unpacked where compressed; None for one too large to read."""
+def layers_of(data: bytes, start: int, end: int) -> Iterator[Layer]:
+    """The texts in ``data``, which stands for the characters from ``start`` to ``end``."""
+    for piece in contents(data):
+        for text in readings(piece):
+            yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
+
+
+def base64_layers(layer: Layer) -> Iterator[Layer]:
+    """The contents of base64 runs, unpacked where compressed."""
     for run, first, last in base64_runs(layer.text):
         run = run.replace("-", "+").replace("_", "/")
         try:
             data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
         except binascii.Error:
             continue
-        met = set()
-        compressed, too_large = unpacked(data)
-        while compressed is not None and compressed not in met:
-            met.add(data := compressed)
-            compressed, too_large = unpacked(data)
-        if too_large:
-            yield None
-            continue
-        start, end = layer.span(first, last)
-        for text in readings(data):
-            yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
+        yield from layers_of(data, *layer.span(first, last))
+
 
+def compressed_url_layers(layer: Layer) -> Iterator[Layer]:
+    """The contents of compressed data written with percent escapes."""
+    for match in URL_BYTES.finditer(layer.text):
+        if "%" in match[0] and decompressor(data := urllib.parse.unquote_to_bytes(match[0])):
+            yield from layers_of(data, *layer.span(*match.span()))
 
-def unwrapped(layer: Layer) -> Iterator[Layer | None]:
+
+def unwrapped(layer: Layer) -> Iterator[Layer]:
     """The layers directly below ``layer``."""
-    if "%" in layer.text and (below := replaced(layer, PERCENT, percent_decoded)):
-        yield below
+    if "%" in layer.text:
+        if below := replaced(layer, PERCENT, percent_decoded):
+            yield below
+        yield from compressed_url_layers(layer)
     if "\\" in layer.text and (below := replaced(layer, UNICODE, unicode_decoded)):
         yield below
     yield from base64_layers(layer)
@@ -228,31 +277,35 @@ class Findings:
 
     base: list[tuple[int, int, int]]
     spans: list[tuple[int, int, int]]
-    unread_layers: int
 
 
 def scan(text: str | None) -> Findings:
-    """Everything found in ``text`` and its layers; a layer met before is not read again."""
+    """Everything found in ``text`` and its layers; a layer met before is not read again.
+
+    Layers are made one at a time and only their digests are kept.
+    """
     root = Layer(text or "")
     base = sorted(matches(root.text))
     spans = set(base)
-    seen = {(root.text, 0, len(root.text))}
-    work = [root]
-    unread = 0
+    seen = {_digest(root)}
+    work = [unwrapped(root)]
     while work:
-        for below in unwrapped(work.pop()):
-            if below is None:
-                unread += 1
-                continue
-            key = (below.text, *(below.span(0, len(below.text)) if below.text else (0, 0)))
-            if key in seen:
-                continue
-            seen.add(key)
-            work.append(below)
+        below = next(work[-1], None)
+        if below is None:
+            work.pop()
+        elif (digest := _digest(below)) not in seen:
+            seen.add(digest)
+            work.append(unwrapped(below))
             for start, kind, end in matches(below.text):
                 first, last = below.span(start, end)
                 spans.add((first, kind, last))
-    return Findings(base, sorted(spans), unread)
+    return Findings(base, sorted(spans))
+
+
+def _digest(layer: Layer) -> bytes:
+    """Of a layer's text and the part of the original it came from."""
+    span = layer.span(0, len(layer.text)) if layer.text else (0, 0)
+    return hashlib.sha256(f"{span}{layer.text}".encode(errors="surrogatepass")).digest()
 
 
 def listed(spans: list[tuple[int, int, int]]) -> str:
@@ -264,10 +317,9 @@ def scan_texts(df: DataFrame, text: str = "text", keep: Sequence[str] | None = N
     """``df`` with the secrets found in the whole of each text.
 
     ``n_assign``, ``n_access`` and ``n_hex`` count what stands openly in the
-    text, ``base_sha256`` is the digest of those spans, ``spans`` lists them
-    together with what was found in encoded layers, and ``unread_layers`` counts
-    compressed layers over 64 MiB. Spans count code points, end exclusive. A null
-    text has no findings. Repeated rows stay; columns with clashing names are
+    text, ``base_sha256`` is the digest of those spans, and ``spans`` lists them
+    together with what was found in encoded layers. Spans count code points, end
+    exclusive. A null text has no findings. Repeated rows stay; columns with clashing names are
     replaced.
     """
 
@@ -276,12 +328,12 @@ def scan_texts(df: DataFrame, text: str = "text", keep: Sequence[str] | None = N
         kinds = [kind for _, kind, _ in found.base]
         counts = [kinds.count(k) for k in range(len(KINDS))]
         digest = hashlib.sha256(listed(found.base).encode()).hexdigest()
-        return (*counts, digest, listed(found.spans), found.unread_layers)
+        return (*counts, digest, listed(found.spans))
 
     def start() -> TextFunction:
         return lambda texts: list(zip(*map(row, texts), strict=True))
 
-    columns = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string, unread_layers long"
+    columns = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
     return with_text_columns(df, text, columns, start, keep)
 
 

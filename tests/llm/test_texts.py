@@ -7,6 +7,7 @@ import io
 import random
 import re
 import tarfile
+import time
 import urllib.parse
 from collections import Counter
 
@@ -88,10 +89,29 @@ def test_secrets_among_unusual_bytes_are_found(data):
     assert secret_scan.redacted(f"a {hidden} b") == "a [secret] b"
 
 
-def test_secrets_of_a_layer_too_large_are_counted(monkeypatch):
-    monkeypatch.setattr(secret_scan, "MAX_UNPACKED", 1000)
-    hidden = base64.b64encode(gzip.compress(b"a" * 600) + gzip.compress(b"b" * 600)).decode()
-    assert secret_scan.scan(hidden).unread_layers == 1
+@pytest.mark.parametrize("pack", [gzip.compress, bz2.compress, lambda data: gzip.compress(gzip.compress(data))])
+def test_large_layers_are_scanned_in_pieces(monkeypatch, pack):
+    monkeypatch.setattr(secret_scan, "PIECE_BYTES", 1000)
+    monkeypatch.setattr(secret_scan, "OVERLAP_BYTES", 100)
+    for before in range(960, 1020, 7):
+        hidden = base64.b64encode(pack(b" " * before + OPEN.encode() + b" " * 5000)).decode()
+        assert secret_scan.redacted(f"a {hidden} b") == "a [secret] b"
+
+
+def test_compressed_data_in_percent_escapes_is_unpacked():
+    packed = gzip.compress(OPEN.encode())
+    for hidden in ("".join(f"%{b:02X}" for b in packed), urllib.parse.quote(packed)):
+        assert secret_scan.redacted(f"a={hidden} b") == "a=[secret] b"
+
+
+def test_long_runs_and_deep_nesting_take_time_in_proportion():
+    # Made-up data: one line of base64, one escape wrapped 10,000 times, and runs followed by blanks.
+    line = base64.b64encode(random.Random(3).randbytes(750_000)).decode()
+    texts = [line, "%" + "25" * 10_000 + "70" + OPEN[1:], ("a" * 20 + " " * 50) * 10_000, "a" * 20 + "\n" * 200_000]
+    before = time.process_time()
+    found = [secret_scan.scan(text).spans for text in texts]
+    assert time.process_time() - before < 60
+    assert (0, 0, len(texts[1])) in found[1]
 
 
 def test_open_secrets_follow_the_plain_rules(spark):
