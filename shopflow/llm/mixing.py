@@ -4,8 +4,9 @@ Sources share the words of the mix by weight. A source that would be repeated
 more than the allowed number of epochs is held at that number, and what it
 leaves over goes to the others by weight, until none is above its limit. Every
 document of a source is then taken the same whole number of times; the
-remaining fraction of an epoch takes documents in a seeded random order, the
-last of them in part, so that each source meets its target to the word.
+remaining fraction of an epoch takes documents in a seeded random order. A
+report counts the last of them in part, so that each source meets its target to
+the word; the mix itself holds whole documents only.
 """
 
 from __future__ import annotations
@@ -45,14 +46,15 @@ def shared_targets(sources: DataFrame, max_epochs: float) -> DataFrame:
     return sources.withColumn("target", F.least(limit, level).cast("double"))
 
 
-def mix_plan(sized: DataFrame, weight: Column, max_epochs: float = 3.0, seed: int = 0) -> DataFrame:
+def mix_plan(sized: DataFrame, weight: Column, max_epochs: float = 3.0) -> DataFrame:
     """One row per source: its size, target, whole copies, and where its random order is cut.
 
-    ``sized`` has ``doc_id``, ``source`` and ``size``. ``weight`` may use
+    ``sized`` has ``source``, ``size`` and ``draw``, the place in the random
+    order, which only copies of a document share. ``weight`` may use
     ``source_rank`` (from 0, by code point, null last) and ``source_size``.
     An empty table gives no rows; a source of size 0 has the target 0.
     """
-    ordered = sized.select("source", "size", _draw(seed).alias("draw")).withColumn("range", _range(F.col("draw")))
+    ordered = sized.select("source", "size", "draw").withColumn("range", _range(F.col("draw")))
     ranges = materialize(ordered.groupBy("source", "range").agg(F.sum("size").alias("words")))
     sources = ranges.groupBy("source").agg(F.sum("words").alias("source_size"))
     by_code_point = Window.orderBy(F.col("source").asc_nulls_last())
@@ -66,34 +68,26 @@ def mix_plan(sized: DataFrame, weight: Column, max_epochs: float = 3.0, seed: in
         "source", F.col("range").alias("cut_range"), F.col("rest").alias("wanted")
     )
     inside = _joined(ordered, cut_range).where(F.col("range") == F.col("cut_range"))
-    draws = inside.groupBy("source", "draw", "wanted").agg(F.sum("size").alias("words"))
-    cut_draw = _cut(draws, "draw").select(
-        F.col("source").alias("cut_source"), F.col("draw").alias("cut_draw"), (F.col("rest") / F.col("words")).alias("cut_share")
-    )
+    draws = inside.groupBy("source", "draw", "wanted").agg(F.sum("size").alias("words"), F.count("*").alias("cut_rows"))
+    share = (F.col("rest") / F.col("words")).alias("cut_share")
+    cut_draw = _cut(draws, "draw").select(F.col("source").alias("cut_source"), F.col("draw").alias("cut_draw"), share, "cut_rows")
     plan = targets.join(cut_draw, F.col("source").eqNullSafe(F.col("cut_source")), "left")
     path = scratch_path(sized.sparkSession, "mix-plan")
-    plan.select("source", "source_size", "target", "copies", "cut_draw", "cut_share").write.parquet(path)
+    plan.select("source", "source_size", "target", "copies", "cut_draw", "cut_share", "cut_rows").write.parquet(path)
     return sized.sparkSession.read.parquet(path)
 
 
-def taken(df: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """``df`` (``doc_id``, ``source``, ``size``) with ``source_size``, ``target``, ``copies`` and ``part``.
-
-    ``copies`` is how often the whole document is taken, ``part`` the words
-    taken once more. The same seed gives the same choice again; rows that
-    repeat an id are taken alike.
-    """
-    added = [c for c in plan.columns if c != "source"]
-    joined = _joined(df.drop(*added, "part"), plan)
-    draw = _draw(seed)
-    share = F.when(draw < F.col("cut_draw"), 1.0).when(draw == F.col("cut_draw"), F.col("cut_share")).otherwise(0.0)
-    part = F.least(F.col("size"), F.round(F.col("size") * share).cast("long"))
-    return joined.withColumn("part", part).drop("cut_draw", "cut_share")
+def sized_documents(documents: DataFrame, seed: int, *others: Column | str) -> DataFrame:
+    """``others`` with ``source``, ``size`` and ``draw`` of every document."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 1)
+    return documents.select("source", word_count(F.col("text")).alias("size"), draw.alias("draw"), *others)
 
 
-def _draw(seed: int) -> Column:
-    """A document's place in the random order, never negative."""
-    return F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 1)
+def taken(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """``sized`` with the columns of ``plan`` and ``share``, what is taken of a document beside its whole copies."""
+    at_cut = F.when(F.col("draw") == F.col("cut_draw"), F.col("cut_share")).otherwise(0.0)
+    share = F.when(F.col("draw") < F.col("cut_draw"), 1.0).otherwise(at_cut)
+    return _joined(sized, plan).withColumn("share", share)
 
 
 def _range(draw: Column) -> Column:
@@ -117,29 +111,29 @@ def mix_report(documents: DataFrame, weight: Column, max_epochs: float = 3.0, se
     """How many words of each document a mix of all documents takes.
 
     Returns ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``. The
-    texts are read once; null and empty texts have size 0 and give nothing.
+    texts are read once; null and empty texts have size 0 and give nothing. The
+    same seed gives the same choice again; copies that share an id are taken alike.
     """
-    sized = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    mixed = taken(sized, mix_plan(sized, weight, max_epochs, seed), seed)
-    words = (F.col("copies") * F.col("size") + F.col("part")).cast("long")
+    sized = materialize(sized_documents(documents, seed, "doc_id"))
+    mixed = taken(sized, mix_plan(sized, weight, max_epochs))
+    part = F.least(F.col("size"), F.round(F.col("size") * F.col("share")).cast("long"))
+    words = (F.col("copies") * F.col("size") + part).cast("long")
     return mixed.select("doc_id", "size", "source_size", "target", words.alias("taken"))
 
 
 def mixed_documents(documents: DataFrame, weight: Column, max_epochs: float = 3.0, seed: int = 0) -> DataFrame:
     """The documents of the mix themselves, each as often as it is taken, with the columns of ``documents``.
 
-    A document taken in part keeps its first words, with the white space
-    between them. Columns other than ``text`` are repeated unchanged.
+    Every document is whole. The one at the cut of its source is taken or left
+    out, whichever brings the source nearer its target; of many equal rows at
+    the cut, each is taken by chance. Missing and repeated ids do not matter.
+    Documents without words are never taken.
     """
-    size = word_count(F.col("text")).alias("size")
-    sized = materialize(documents.select("doc_id", "source", size))
-    plan = mix_plan(sized, weight, max_epochs, seed)
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
-    mixed = taken(documents.select("doc_id", "source", size, row), plan, seed)
-    words = F.regexp_extract_all(F.col("row.text"), F.lit(WORDS + r"[\x20\x09-\x0D]*"), F.lit(0))
-    part = F.array_join(F.slice(words, 1, F.col("part").cast("int")), "")
-    whole = F.when(F.col("part") == F.col("size"), F.col("row.text")).otherwise(part)
-    copies = F.col("copies") + F.when(F.col("part") > 0, 1).otherwise(0)
-    repeated = mixed.select("*", F.posexplode(F.array_repeat(F.lit(True), copies.cast("int"))).alias("copy", "_"))
-    text = F.when(F.col("copy") >= F.col("copies"), whole).otherwise(F.col("row.text"))
-    return repeated.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in documents.columns])
+    plan = mix_plan(materialize(sized_documents(documents, seed)), weight, max_epochs)
+    mixed = taken(sized_documents(documents, seed, row), plan)
+    alone = F.col("cut_rows").isNull() | (F.col("cut_rows") == 1)
+    once_more = F.when(alone | (F.col("share") == 1), F.col("share") >= 0.5).otherwise(F.rand(seed) < F.col("share"))
+    copies = F.when(F.col("size") > 0, F.col("copies") + once_more.cast("int")).otherwise(0)
+    repeated = mixed.select("row", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
+    return repeated.select(*[F.col(f"row.`{c}`") for c in documents.columns])

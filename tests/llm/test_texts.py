@@ -233,9 +233,28 @@ def test_mix_meets_targets_within_limits(spark):
     levels = {s: target[s] / (k % 3 + 1) for k, s in enumerate(["a", "b", "c", "empty", "é", None])}
     free = [levels[s] for s in levels if target[s] < 3 * size[s]]
     assert max(free) == pytest.approx(min(free)) and all(levels[s] <= max(free) + 1e-6 for s in levels)
-    words = mixing.mixed_documents(docs, weight).groupBy("source").agg(F.sum(mixing.word_count(F.col("text")))).collect()
-    assert {s: n for s, n in words} == {s: n for s, n in taken.items() if n}
+    mixed = mixing.mixed_documents(docs, weight).collect()
+    assert {tuple(r) for r in mixed} <= set(rows)
+    words = Counter()
+    for _, source, text in mixed:
+        words[source] += len(text.split())
+    assert all(abs(words[s] - target[s]) <= 20 for s in target)
     assert mixing.mix_report(docs.limit(0), weight).collect() == []
+    assert mixing.mixed_documents(docs.limit(0), weight).collect() == []
+
+
+@pytest.mark.parametrize("same_text", [False, True])
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_documents_stay_whole_whatever_their_ids(spark, doc_id, same_text):
+    texts = [f"{0 if same_text else i} " + "word " * 19 for i in range(400)]
+    rows = [(doc_id, "ab"[i % 2], t, "x") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, draw string")
+    mixed = mixing.mixed_documents(docs, F.col("source_rank") + 1).collect()
+    assert {tuple(r) for r in mixed} <= set(rows)
+    counts = Counter(r["source"] for r in mixed)
+    # The weights 1 and 2 share 400 documents; equal rows at the cut are taken by chance.
+    room = 40 if same_text else 1
+    assert abs(counts["a"] - 400 / 3) <= room and abs(counts["b"] - 800 / 3) <= room
 
 
 def test_chat_text_reads_back_whatever_it_says(spark):
