@@ -160,18 +160,23 @@ def nearest(
     """The ``k`` nearest of ``rows`` found for each of ``queries``, by Euclidean distance.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact
-    distance; ties go to smaller ids and rows with the query's own id are left
-    out. Vectors that are null, zero, of an unusual length or hold a null or
-    non-finite component take no part. Other columns are ignored.
+    distance; ties go to smaller ids. Rows with the query's own id are left out,
+    and of rows that share an id the nearest counts. Each copy of a repeated
+    query gets its own list. Rows without an id, and vectors that are null,
+    zero, of an unusual length or hold a null or non-finite component, take no
+    part. Other columns are ignored.
     """
     spark = rows.sparkSession
     empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     dimension = common_dimension(rows, vector)
     if not dimension:
         return empty
-    count = rows.count()
+    components = F.col(vector)
+    finite = F.forall(components, lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
+    usable = rows.where((F.size(components) == dimension) & finite & F.exists(components, lambda x: x != 0))
+    count = usable.where(f"`{id_column}` is not null").count()
     chance = F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) / float(1 << 30)
-    sample = rows.where(chance < 1.2 * SAMPLE_ROWS / count).select(id_column, vector).limit(SAMPLE_ROWS).toArrow()
+    sample = usable.where((chance < 1.2 * SAMPLE_ROWS / F.lit(max(count, 1))) & F.col(id_column).isNotNull()).select(id_column, vector).limit(SAMPLE_ROWS).toArrow()
     at, values = usable_vectors(sample.column(1).combine_chunks(), dimension)
     if not len(at):
         return empty
@@ -179,7 +184,8 @@ def nearest(
     shared = spark.sparkContext.broadcast(codes)
     asked = queries.select(id_column, vector).repartition(max(1, queries.count() // QUERY_BLOCK_ROWS))
     row_blocks = materialize(_blocks(rows, id_column, vector, shared, None, BLOCK_ROWS))
-    query_blocks = materialize(_blocks(asked, id_column, vector, shared, k, QUERY_BLOCK_ROWS))
+    query_blocks = _blocks(asked, id_column, vector, shared, k, QUERY_BLOCK_ROWS)
+    query_blocks = materialize(query_blocks.withColumn("block", F.monotonically_increasing_id()))
     pairs = row_blocks.drop("radii").crossJoin(
         query_blocks.select(*[F.col(c).alias(f"query_{c}") for c in query_blocks.columns])
     )
@@ -192,27 +198,29 @@ def nearest(
                 index = SubstringIndex(np.frombuffer(pair["codes"], np.uint64))
                 query_ids = np.frombuffer(pair["query_ids"], np.int64)
                 found = [
-                    _ranked(own, query, index.within(code, radius), ids, vectors, k)
-                    for own, query, code, radius in zip(
+                    _ranked(pair["query_block"], place, own, query, index.within(code, radius), ids, vectors, k)
+                    for place, (own, query, code, radius) in enumerate(zip(
                         query_ids,
                         np.frombuffer(pair["query_vectors"]).reshape(len(query_ids), -1),
                         np.frombuffer(pair["query_codes"], np.uint64),
                         np.frombuffer(pair["query_radii"], np.int64),
                         strict=True,
-                    )
+                    ))
                 ]
                 columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["query_id", "vec_id", "score"])
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["block", "place", "query_id", "vec_id", "score"])
 
-    ranked = pairs.mapInArrow(search, "query_id long, vec_id long, score double").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    )
+    found = pairs.mapInArrow(search, "block long, place long, query_id long, vec_id long, score double")
+    nearest_rows = found.groupBy("block", "place", "query_id", "vec_id").agg(F.min("score").alias("score"))
+    ranked = nearest_rows.withColumn("rank", F.row_number().over(Window.partitionBy("block", "place").orderBy("score", "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _ranked(own: int, query: np.ndarray, found: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple:
-    """The query's id, and ids and distances of its ``k`` nearest among the rows ``found``."""
+def _ranked(block: int, place: int, own: int, query: np.ndarray, found: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple:
+    """The query's place and id, and ids and distances of its ``k`` nearest among the rows ``found``, each id once."""
     found = found[ids[found] != own]
     distances = np.sqrt(((vectors[found] - query) ** 2).sum(axis=1))
-    best = np.lexsort((ids[found], distances))[:k]
-    return np.full(len(best), own), ids[found][best], distances[best]
+    order = np.lexsort((ids[found], distances))
+    best = order[np.sort(np.unique(ids[found][order], return_index=True)[1])[:k]]
+    same = [np.full(len(best), x) for x in (block, place, own)]
+    return *same, ids[found][best], distances[best]

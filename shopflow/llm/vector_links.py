@@ -195,8 +195,9 @@ def linked_vectors(
     """How many vectors of the same label are similar to each, and the group they form.
 
     Returns ``id_column``, ``n_links``, ``component_id`` (smallest id reachable
-    over links) and ``kept`` for every row. One row of each group is kept, the
-    first that has the smallest id. A vector that is null, zero, of an unusual
+    over links), ``kept`` (whether that is the row's own id) and ``first`` for
+    every row. ``first`` marks one row of each group, also where several have
+    the smallest id or none has any. A vector that is null, zero, of an unusual
     length or holds a null or non-finite component has no links, nor has one
     without a label. Rows that repeat an id, or have none, are linked by their
     own vector like any other; other columns are ignored.
@@ -216,7 +217,8 @@ def linked_vectors(
         F.col("id").alias(id_column),
         "n_links",
         F.col("smallest.id").alias("component_id"),
-        (F.col("smallest.row") == F.col("row")).alias("kept"),
+        F.col("smallest.id").eqNullSafe(F.col("id")).alias("kept"),
+        (F.col("smallest.row") == F.col("row")).alias("first"),
     )
 
 

@@ -62,9 +62,25 @@ def test_links_equal_brute_force(spark, monkeypatch, piece_rows):
         groups = np.minimum(groups, np.where(linked, groups, len(values)).min(axis=1))
     assert linked.sum() > 500
     for i in range(len(values)):
-        assert found[i] == (linked[i].sum(), groups[i], groups[i] == i)
+        assert found[i] == (linked[i].sum(), groups[i], groups[i] == i, groups[i] == i)
     for i in range(len(values), len(values) + len(ODD)):
-        assert found[i] == (0, i, True)
+        assert found[i] == (0, i, True, True)
+
+
+def test_the_smallest_id_of_a_group_is_kept_each_time_it_occurs(spark):
+    rows = [(100, [1.0, 0.0], 1), (100, [1.0, 0.0], 1), (200, [1.0, 0.01], 1)]
+    found = vector_links.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.93)
+    marks = sorted((r["vec_id"], r["kept"], r["first"]) for r in found.collect())
+    assert marks == [(100, True, False), (100, True, True), (200, False, False)]
+
+
+def test_each_copy_of_a_query_has_different_neighbours(spark):
+    df = table(spark, vectors(4))
+    query = df.where("vec_id = 7")
+    once = sorted(map(tuple, neighbours.nearest(df, query).collect()))
+    again = neighbours.nearest(df.unionAll(df), query.unionAll(query)).collect()
+    assert len({other for _, _, other, _ in once}) == 10
+    assert sorted(map(tuple, again)) == sorted(once * 2)
 
 
 def test_links_of_an_empty_table(spark):
@@ -75,6 +91,6 @@ def test_repeated_and_missing_ids_give_one_result_a_row(spark):
     a, b, c = [1.0, 0.0, 0.0, 0.0], [0.0, 1.0, 0.0, 0.0], [0.0, 0.0, 1.0, 0.0]
     rows = [(5, a, 1)] * 3 + [(4, a, 1), (5, b, 1), (None, b, 1), (None, c, 1), (5, None, 1), (5, a, None)]
     found = vector_links.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.93)
-    want = [(5, 3, 4, False)] * 3 + [(4, 3, 4, True), (5, 1, 5, True), (None, 1, 5, False), (None, 0, None, True)]
-    want += [(5, 0, 5, True)] * 2
+    want = [(5, 3, 4, False, False)] * 3 + [(4, 3, 4, True, True), (5, 1, 5, True, True), (None, 1, 5, False, False)]
+    want += [(None, 0, None, True, True)] + [(5, 0, 5, True, True)] * 2
     assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
