@@ -9,37 +9,48 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.schema import MAX_ITER, MODEL_FEATURES, N_SEGMENTS, SEED
+from shopflow.schema import MODEL_FEATURES, N_SEGMENTS, SEED
 from shopflow.operators.vectors import model_features
 from shopflow.session import materialize
 
 
 # Vectors no farther apart than this differ by rounding only.
 SAME_PLACE = 1e-9
+# A user changes segment only for a centroid nearer by more than this share.
+SETTLED = 1e-10
 
+# Users that the first centroids are found from, and the most steps spent on them.
+START_ROWS = 8192
+START_STEPS = 100
 
-def _sq_dist(v: Column, centre: Sequence[float]) -> Column:
-    terms = [(v.getItem(i) - F.lit(float(c))) * (v.getItem(i) - F.lit(float(c))) for i, c in enumerate(centre)]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
+
+def squared_distances(centres: Sequence[Sequence[float]]) -> Column:
+    """The squared distance from ``features`` to every centre, written as one SQL expression."""
+
+    def to(centre: Sequence[float]) -> str:
+        gaps = [f"(features[{i}] - ({float(c)!r}D))" for i, c in enumerate(centre)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    return F.expr(f"array({', '.join(map(to, centres))})")
 
 
 def nearest_segment(centres: Sequence[Sequence[float]]) -> Column:
     """Index of the nearest centre, the first of equally near ones."""
-    distances = F.array(*[_sq_dist(F.col("features"), c) for c in centres])
+    distances = squared_distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def nearest_distance(centres: Sequence[Sequence[float]]) -> Column:
     """Euclidean distance from ``features`` to the nearest centre."""
-    return F.sqrt(F.array_min(F.array(*[_sq_dist(F.col("features"), c) for c in centres])))
+    return F.sqrt(F.array_min(squared_distances(centres)))
+
+
+def distance_to(centres: Sequence[Sequence[float]], segment: Column) -> Column:
+    """Euclidean distance from ``features`` to the centre of ``segment``."""
+    return F.sqrt(F.element_at(squared_distances(centres), segment + 1))
 
 
 def _farthest(vectors: DataFrame, centres: Sequence[Sequence[float]]) -> list[float] | None:
@@ -49,55 +60,65 @@ def _farthest(vectors: DataFrame, centres: Sequence[Sequence[float]]) -> list[fl
     return row["features"] if row["far"] and row["far"] > SAME_PLACE else None
 
 
-def kmeans_segments(
-    vectors: DataFrame,
-    k: int = N_SEGMENTS,
-    seed: int = SEED,
-    max_iter: int = MAX_ITER,
-    refine_iter: int = MAX_ITER,
-) -> DataFrame:
+def starting_centres(sample: np.ndarray, k: int, seed: int) -> list[list[float]]:
+    """Centres of a k-means of a small ``sample``: spread out at first, then moved until its rows stay put."""
+    rng = np.random.default_rng(seed)
+    centres = sample[rng.integers(len(sample), size=1)]
+    while len(centres) < k:
+        gaps = ((sample[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+        if not gaps.sum() > 0:
+            break
+        centres = np.vstack([centres, sample[rng.choice(len(sample), p=gaps / gaps.sum())]])
+    labels = None
+    for _ in range(START_STEPS):
+        nearest = ((sample[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        if labels is not None and (nearest == labels).all():
+            break
+        labels = nearest
+        centres = np.array([sample[labels == i].mean(axis=0) if (labels == i).any() else c for i, c in enumerate(centres)])
+    return centres.tolist()
+
+
+def kmeans_segments(vectors: DataFrame, k: int = N_SEGMENTS, seed: int = SEED, start_rows: int = START_ROWS) -> DataFrame:
     """Euclidean k-means of ``(user_id, features)`` into ``(user_id, segment)``.
 
-    MLlib's k-means (k-means|| seeding) is run to convergence, then Lloyd steps
-    go on until no user changes segment, so every user is nearest its own
-    segment's mean; users still moving after ``refine_iter`` steps are an error.
-    While fewer than ``k`` segments have users, the user farthest from its
-    centroid starts another, so all are filled if there are ``k`` different vectors.
-    The vectors are cached once and each step is one aggregation, of which only
-    the centroids reach the driver. Segments are renumbered by their sorted
-    centroids, which makes the numbering independent of partitioning.
+    The centroids are first found for a sample of about ``start_rows`` users on
+    the driver, so that few steps over all users are left. Those go on for as
+    long as any user is nearer another segment's mean than its own. Each is one
+    aggregation, of which only the centroids reach the driver. While fewer than
+    ``k`` segments have users, the user farthest from its centroid starts
+    another, so all are filled if there are ``k`` different vectors. Segments
+    are renumbered by their sorted centroids. No users give no rows.
     """
-    first = vectors.select("features").head(1)
-    dim = len(first[0]["features"]) if first else len(MODEL_FEATURES)
-    data = vectors.select("user_id", "features").withColumn("v", array_to_vector("features")).persist()
-    try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="v", predictionCol="segment").fit(data)
-        centres = [[float(x) for x in c] for c in model.clusterCenters()]
-        moved = F.lit(True)
-        for _ in range(refine_iter):
-            segment = nearest_segment(centres)
-            means = [F.avg(F.col("features").getItem(i)).alias(f"c{i}") for i in range(dim)]
-            rows = data.groupBy(segment.alias("segment")).agg(F.count_if(moved).alias("moved"), *means).collect()
-            settled = not any(r["moved"] for r in rows)
-            far = _farthest(data, centres) if settled and len(rows) < k else None
-            if settled and far is None:
-                break
-            if far is not None:
-                used = {r["segment"] for r in rows}
-                centres = [c for i, c in enumerate(centres) if i in used] + [far]
-                moved = F.lit(True)
-                continue
-            centres = list(centres)
-            for r in rows:
-                centres[r["segment"]] = [r[f"c{i}"] for i in range(dim)]
-            moved = segment != nearest_segment(centres)
-        else:
-            raise RuntimeError(f"k-means did not settle within {refine_iter} steps")
-        order = sorted(range(len(centres)), key=lambda i: centres[i])
-        number = F.element_at(F.array(*[F.lit(order.index(i)) for i in range(len(centres))]), segment + 1)
-        return materialize(data.select("user_id", number.alias("segment")))
-    finally:
-        data.unpersist()
+    data = materialize(vectors.select("user_id", "features"))
+    chance = F.pmod(F.xxhash64("user_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    chosen = data.where(chance < start_rows / F.lit(max(1, data.count()))).orderBy("user_id").limit(2 * start_rows)
+    sample = [r["features"] for r in chosen.select("features").collect() or data.select("features").head(k)]
+    if not sample:
+        return data.select("user_id", F.lit(0).alias("segment"))
+    centres = starting_centres(np.array(sample, float), k, seed)
+    own = None
+    while True:
+        # ``own`` is each user's segment in the last step, whose means are now the centres.
+        moved = F.lit(True) if own is None else distance_to(centres, own) > nearest_distance(centres) * (1 + SETTLED)
+        segment = nearest_segment(centres)
+        means = [F.avg(F.col("features").getItem(i)).alias(f"c{i}") for i in range(len(centres[0]))]
+        rows = data.groupBy(segment.alias("segment")).agg(F.count_if(moved).alias("moved"), *means).collect()
+        settled = not any(r["moved"] for r in rows)
+        far = _farthest(data, centres) if settled and len(rows) < k else None
+        if settled and far is None:
+            break
+        if far is not None:
+            used = {r["segment"] for r in rows}
+            centres, own = [c for i, c in enumerate(centres) if i in used] + [far], None
+            continue
+        centres = list(centres)
+        for r in rows:
+            centres[r["segment"]] = [r[f"c{i}"] for i in range(len(centres[0]))]
+        own = segment
+    order = sorted(range(len(centres)), key=lambda i: centres[i])
+    number = F.element_at(F.array(*[F.lit(order.index(i)) for i in range(len(centres))]), own + 1)
+    return materialize(data.select("user_id", number.alias("segment")))
 
 
 def segment_sizes(labels: DataFrame, k: int = N_SEGMENTS) -> DataFrame:

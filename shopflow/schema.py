@@ -124,6 +124,5 @@ TOP_CATEGORIES_K = 20
 N_SEGMENTS = 5
 SEED = 42
 SAMPLE_SIZE = 2048
-MAX_ITER = 100
 HISTOGRAM_BINS = 40
 HEATMAP_USERS = 100

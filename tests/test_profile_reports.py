@@ -80,6 +80,17 @@ def test_kmeans_segments_converged(spark, sf001):
         assert own <= other * (1 + 1e-9) + 1e-12
 
 
+def test_kmeans_goes_on_until_it_has_converged(spark, monkeypatch):
+    # Evenly spread users and centres that all start at one end: over a hundred steps are needed.
+    df = spark.range(400).selectExpr("id AS user_id", "array(double(id)) AS features")
+    monkeypatch.setattr(S, "starting_centres", lambda sample, k, seed: [[float(i)] for i in range(k)])
+    seg = S.kmeans_segments(df, k=10).toPandas().sort_values("user_id")
+    place, segment = seg["user_id"].to_numpy(float), seg["segment"].to_numpy()
+    centres = np.array([place[segment == i].mean() for i in range(10)])
+    gaps = np.abs(place[:, None] - centres)
+    assert (gaps[np.arange(400), segment] <= gaps.min(axis=1) * (1 + 1e-9)).all()
+
+
 def test_kmeans_recovers_separated_groups(spark):
     rng = np.random.default_rng(0)
     rows = []
