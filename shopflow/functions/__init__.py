@@ -10,7 +10,6 @@ from shopflow.functions.columns import (
     price_bucket,
     round_half_up,
     segment_label,
-    valid_event_time,
 )
 
 __all__ = [
@@ -23,5 +22,4 @@ __all__ = [
     "price_bucket",
     "round_half_up",
     "segment_label",
-    "valid_event_time",
 ]

@@ -33,11 +33,6 @@ def event_timestamp(c: str | Column = "event_time") -> Column:
     return F.when(t.rlike(EVENT_TIME_PATTERN), parsed)
 
 
-def valid_event_time(c: str | Column = "event_time") -> Column:
-    """True when the text is a real calendar time in the export format."""
-    return F.coalesce(event_timestamp(c).isNotNull(), F.lit(False))
-
-
 def calendar_parts(c: str | Column = "event_time") -> dict[str, Column]:
     """``year``, ``month``, ``hour`` and ``dow`` (Monday 0 .. Sunday 6) of a UTC event time.
 
@@ -83,9 +78,14 @@ def money(c: str | Column = "price") -> Column:
 
 
 def round_half_up(c: str | Column, places: int) -> Column:
-    """Round a double to ``places`` decimals, halves upward: ``floor(x * 10^p + 0.5) / 10^p``."""
+    """Round a double to ``places`` decimals, halves upward: ``floor(x * 10^p + 0.5) / 10^p``.
+
+    Values too large to have that many decimals stay as they are.
+    """
     scale = float(10**places)
-    return F.floor(_col(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    scaled = _col(c) * F.lit(scale)
+    rounded = F.floor(scaled + F.lit(0.5)) / F.lit(scale)
+    return F.when(F.abs(scaled) < F.lit(float(1 << 53)), rounded).otherwise(_col(c))
 
 
 def period_label(year: str | Column = "year", month: str | Column = "month") -> Column:

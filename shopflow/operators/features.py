@@ -183,9 +183,12 @@ def _narrow_user_features(clean: DataFrame, keys: list[str]) -> DataFrame:
     per-dimension counts read only the dimension columns and carry just a
     count through their shuffle.  On a columnar table the two scans together
     read about what one scan reads, and both results are partitioned by the
-    keys, so the join adds no exchange.
+    keys, so the join adds no exchange. Several keys are joined as one struct,
+    in which a missing source equals another.
     """
-    i = _month_index()
+    names, i = keys, _month_index()
+    if len(names) > 1:
+        clean, keys = clean.withColumn("key", F.struct(*names)), ["key"]
     totals = clean.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("frequency"),
         F.sum(money("price")).alias("spend"),
@@ -217,7 +220,8 @@ def _narrow_user_features(clean: DataFrame, keys: list[str]) -> DataFrame:
         mode_of("hour").alias("peak_hour"),
         mode_of("price_bucket").alias("dominant_bucket"),
     )
-    return totals.join(modes, keys)
+    joined = totals.join(modes, keys)
+    return joined if names == keys else joined.select("key.*", "*").drop("key")
 
 
 def user_features(

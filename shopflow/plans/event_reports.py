@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import clean as C
 from shopflow.operators import features as U
 from shopflow.operators import metrics as M
+from shopflow.operators import visits
 from shopflow.functions.columns import category_top, money
 from shopflow.plans.features_stage import build_user_features as stage_two
 from shopflow.plans.ingest import ingest_events, reingest_sources
@@ -229,6 +230,11 @@ def share_within_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.share_within_user(_clean(spark, data_dir))
 
 
+def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shopper's visits, told apart by pauses of over half an hour."""
+    return visits.user_visits(read_shop_events(spark, data_dir))
+
+
 def split_single_multi_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.split_single_multi_source(_clean(spark, data_dir))
 

@@ -33,7 +33,12 @@ def compute_user_features(clean: DataFrame, method: str = "by_source") -> DataFr
 
 
 def build_user_features(spark: SparkSession, clean_path: str, out_path: str, method: str = "by_source") -> DataFrame:
-    """Read the clean table (projected), compute the profile table, write it and read it back."""
+    """Read the clean table (projected), compute the profile table, write it and read it back.
+
+    A clean table without events is an error, and the profiles written before stay.
+    """
     clean = read_clean_events(spark, clean_path, columns=FEATURE_INPUT_COLUMNS)
+    if clean.isEmpty():
+        raise ValueError(f"no clean events in {clean_path}")
     write_user_features(compute_user_features(clean, method), out_path)
     return read_user_features(spark, out_path)

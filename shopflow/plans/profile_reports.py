@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import reports as RP
 from shopflow.operators import segments as S
+from shopflow.operators import similar
 from shopflow.operators import vectors as V
 from shopflow.schema import MODEL_FEATURES
 from shopflow.plans.segment_stage import segment_profiles
@@ -48,6 +49,11 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.kmeans_segments(feature_vectors(spark, data_dir))
 
 
+def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar other users of every user."""
+    return similar.similar_users(feature_vectors(spark, data_dir))
+
+
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.pca_projection(read_profiles(spark, data_dir))
 

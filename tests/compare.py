@@ -52,10 +52,10 @@ def duck_rows(cursor) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(v) for v in r) for r in cursor.fetchall()]
 
 
-def assert_same_rows(spark_df, duck_cursor, rel: float = 1e-9, abs_tol: float = 1e-9, max_report: int = 5):
-    """Both results hold the same multiset of rows, floats within tolerance."""
+def assert_same_rows(spark_df, expected, rel: float = 1e-9, abs_tol: float = 1e-9, max_report: int = 5):
+    """A DataFrame and ``expected`` (another, or a DuckDB result) hold the same multiset of rows, floats within tolerance."""
     ca, a = spark_rows(spark_df)
-    cb, b = duck_rows(duck_cursor)
+    cb, b = spark_rows(expected) if hasattr(expected, "sparkSession") else duck_rows(expected)
     assert ca == cb, (ca, cb)
     a, b = sorted(a, key=_sort_key), sorted(b, key=_sort_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
