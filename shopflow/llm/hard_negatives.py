@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.arrays import highest
 from shopflow.llm.vector_blocks import (
     BLOCK_ROWS,
     QUERY_BLOCK_ROWS,
-    highest,
     in_blocks,
     integer_vectors,
     matrix,

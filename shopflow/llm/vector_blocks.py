@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from shopflow.functions.arrays import first_copies
+
 BLOCK_ROWS = 2048
 QUERY_BLOCK_ROWS = 512
 #: Blocks of one partition; one task compares one partition of queries with one of rows.
 PARTITION_BLOCKS = 8
+#: Larger tables get more blocks in a partition, as the tasks are the product of both sides' partitions.
+MAX_PARTITIONS = 256
 
 #: Scaled components must be smaller, so that products and squared distances fit 64 bits.
 COMPONENT_LIMIT = 1 << 24
@@ -59,21 +63,6 @@ def matrix(column: pa.Array) -> np.ndarray:
     return numbers.reshape(len(column), len(numbers) // max(1, len(column)))
 
 
-def first_copies(ids: np.ndarray, others: list[np.ndarray], copies: int) -> np.ndarray:
-    """Of rows sorted by ``others`` and id, the positions of the first ``copies`` ids with the same ``others``."""
-    starts = np.ones(len(ids), bool)
-    starts[1:] = False
-    for column in others:
-        differs = column[1:] != column[:-1]
-        starts[1:] |= differs.any(axis=1) if differs.ndim > 1 else differs
-    new_id = starts.copy()
-    new_id[1:] |= ids[1:] != ids[:-1]
-    kept = np.flatnonzero(new_id)
-    run = np.flatnonzero(starts[kept])
-    place = np.arange(len(kept)) - np.repeat(run, np.diff(np.append(run, len(kept))))
-    return kept[place < copies]
-
-
 def in_blocks(
     df: DataFrame, size: int, copies: int | None = None, summaries: dict[str, tuple[str, Callable]] | None = None
 ) -> DataFrame:
@@ -104,7 +93,7 @@ def in_blocks(
 
 
 def partitions_for(rows: int, size: int) -> int:
-    return max(1, -(-rows // (size * PARTITION_BLOCKS)))
+    return min(MAX_PARTITIONS, max(1, -(-rows // (size * PARTITION_BLOCKS))))
 
 
 def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -116,18 +105,6 @@ def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) @ right.astype(np.int64).T
 
 
-def highest(groups: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the ``k`` highest scores of each group, ties to smaller ids, each id once; sorted by group."""
-    order = np.lexsort((-scores, ids, groups))
-    new = np.ones(len(order), bool)
-    new[1:] = (groups[order][1:] != groups[order][:-1]) | (ids[order][1:] != ids[order][:-1])
-    order = order[new]
-    order = order[np.lexsort((ids[order], -scores[order], groups[order]))]
-    sizes = np.unique(groups[order], return_counts=True)[1]
-    rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return order[rank < k]
-
-
 class Search(Protocol):
     """What one block of queries has found so far."""
 
