@@ -6,6 +6,7 @@ from shopflow.functions.columns import (
     event_timestamp,
     is_weekend,
     money,
+    money_sum,
     period_label,
     price_bucket,
     round_half_up,
@@ -18,6 +19,7 @@ __all__ = [
     "event_timestamp",
     "is_weekend",
     "money",
+    "money_sum",
     "period_label",
     "price_bucket",
     "round_half_up",

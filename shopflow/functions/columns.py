@@ -77,6 +77,21 @@ def money(c: str | Column = "price") -> Column:
     return _col(c).cast("decimal(28,6)")
 
 
+def money_sum(c: str | Column = "price") -> Column:
+    """The exact sum of a group's prices, as an aggregate.
+
+    Prices below a billion are added up as whole numbers, their millionths apart
+    from the rest so that neither sum can run over; the rare larger ones as decimals.
+    """
+    ordinary = _col(c) < F.lit(1e9)
+    millionths = F.floor(_col(c) * F.lit(1e6) + F.lit(0.5))
+    whole = F.sum(F.when(ordinary, F.floor(_col(c)))).cast("decimal(38,6)")
+    rest = F.sum(F.when(ordinary, millionths - F.floor(_col(c)) * F.lit(1_000_000).cast("long")))
+    small = whole + (rest.cast("decimal(28,0)") * F.lit("0.000001").cast("decimal(7,6)")).cast("decimal(38,6)")
+    large = F.sum(F.when(~ordinary, money(c)))
+    return F.coalesce((small + large).cast("decimal(38,6)"), small.cast("decimal(38,6)"), large)
+
+
 def round_half_up(c: str | Column, places: int) -> Column:
     """Round a double to ``places`` decimals, halves upward: ``floor(x * 10^p + 0.5) / 10^p``.
 

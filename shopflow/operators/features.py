@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.columns import money, round_half_up
+from shopflow.functions.columns import money_sum, round_half_up
 from shopflow.operators.clean import CLEAN_EVENTS_SQL
 from shopflow.schema import ROUNDED_FEATURES, USER_FEATURE_COLUMNS
 
@@ -49,8 +49,8 @@ def user_spend_stats(clean: DataFrame, keys: Sequence[str] = ("user_id",)) -> Da
     """Events, and sum, mean, sample std (0 for one event), min and max of price per user."""
     return clean.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("frequency"),
-        F.sum(money("price")).cast("double").alias("total_spend"),
-        (F.sum(money("price")).cast("double") / F.count(F.lit(1))).alias("avg_price"),
+        money_sum("price").cast("double").alias("total_spend"),
+        (money_sum("price").cast("double") / F.count(F.lit(1))).alias("avg_price"),
         F.coalesce(F.stddev_samp("price"), F.lit(0.0)).alias("std_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
@@ -139,7 +139,7 @@ def user_feature_counts(clean: DataFrame, keys: Sequence[str] = ("user_id",)) ->
     return clean.groupingSets(sets, *[F.col(c) for c in keys + list(_DIMENSIONS)]).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("n"),
-        F.sum(money("price")).alias("spend"),
+        money_sum("price").alias("spend"),
         F.stddev_samp("price").alias("sd"),
         F.min("price").alias("lo"),
         F.max("price").alias("hi"),
@@ -191,7 +191,7 @@ def _narrow_user_features(clean: DataFrame, keys: list[str]) -> DataFrame:
         clean, keys = clean.withColumn("key", F.struct(*names)), ["key"]
     totals = clean.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("frequency"),
-        F.sum(money("price")).alias("spend"),
+        money_sum("price").alias("spend"),
         F.stddev_samp("price").alias("sd"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),

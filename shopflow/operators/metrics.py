@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.functions.columns import money, period_label, round_half_up
+from shopflow.functions.columns import money_sum, period_label, round_half_up
 from shopflow.operators.clean import CLEAN_EVENTS_SQL
 from shopflow.schema import PRICE_BUCKETS, TOP_BRANDS_K, TOP_CATEGORIES_K
 
@@ -41,10 +41,6 @@ def grouping_id_of(grouping: str) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(GROUP_COLUMNS) if c not in members)
 
 
-def _sum_money(c: str = "price") -> Column:
-    return F.sum(money(c))
-
-
 def _as_double(c: Column) -> Column:
     return c.cast("double")
 
@@ -63,7 +59,7 @@ def event_totals(clean: DataFrame) -> DataFrame:
     """Number of clean events and their revenue, rounded to cents (halves up)."""
     return clean.agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.coalesce(F.round(_sum_money(), 2).cast("double"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(F.round(money_sum(), 2).cast("double"), F.lit(0.0)).alias("total_revenue"),
     )
 
 
@@ -79,7 +75,7 @@ def kpi_summary(clean: DataFrame) -> DataFrame:
     """Events, revenue, distinct users, distinct products and revenue per distinct user."""
     base = clean.agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.coalesce(F.round(_sum_money(), 2).cast("double"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(F.round(money_sum(), 2).cast("double"), F.lit(0.0)).alias("total_revenue"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count_distinct("product_id").alias("unique_products"),
     )
@@ -94,14 +90,14 @@ def brand_bucket_headline(clean: DataFrame, brand: str | None = None, bucket: st
     """Events, revenue and distinct users of the clean events of one brand and price band."""
     return filter_brand_bucket(clean, brand, bucket).agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.coalesce(F.round(_sum_money(), 2).cast("double"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(F.round(money_sum(), 2).cast("double"), F.lit(0.0)).alias("total_revenue"),
         F.count_distinct("user_id").alias("unique_users"),
     )
 
 
 def revenue_by_brand(clean: DataFrame) -> DataFrame:
     """Unrounded revenue per brand ('unknown' included)."""
-    return clean.groupBy("brand").agg(_as_double(_sum_money()).alias("revenue"))
+    return clean.groupBy("brand").agg(_as_double(money_sum()).alias("revenue"))
 
 
 def count_by_category(clean: DataFrame) -> DataFrame:
@@ -137,7 +133,7 @@ def _hour_domain(spark) -> DataFrame:
 
 def hourly_stats(clean: DataFrame) -> DataFrame:
     """Events, revenue and mean price for each of the 24 UTC hours; empty hours give zeros."""
-    agg = clean.groupBy("hour").agg(F.count(F.lit(1)).alias("n"), _sum_money().alias("s"))
+    agg = clean.groupBy("hour").agg(F.count(F.lit(1)).alias("n"), money_sum().alias("s"))
     # The hour domain has 24 rows by definition, so broadcasting it is bounded.
     return (
         F.broadcast(_hour_domain(clean.sparkSession))
@@ -156,7 +152,7 @@ def monthly_stats(clean: DataFrame) -> DataFrame:
     """Events, revenue and mean price per calendar month that occurs, in calendar order."""
     return (
         clean.groupBy("year", "month")
-        .agg(F.count(F.lit(1)).alias("count"), _as_double(_sum_money()).alias("sum"))
+        .agg(F.count(F.lit(1)).alias("count"), _as_double(money_sum()).alias("sum"))
         .withColumn("mean", F.col("sum") / F.col("count"))
         .orderBy("year", "month")
     )
@@ -180,7 +176,7 @@ def price_bucket_stats(clean: DataFrame) -> DataFrame:
     """Count, mean, population std, min and max of price per band (4 places); always three rows."""
     agg = clean.groupBy("price_bucket").agg(
         F.count(F.lit(1)).alias("n"),
-        _sum_money().alias("s"),
+        money_sum().alias("s"),
         F.stddev_pop("price").alias("sd"),
         F.min("price").alias("lo"),
         F.max("price").alias("hi"),
@@ -217,7 +213,7 @@ def metric_groups(clean: DataFrame, with_ids: bool = True) -> DataFrame:
     return clean.groupingSets(sets, *[F.col(c) for c in GROUP_COLUMNS]).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("n"),
-        _sum_money().alias("s"),
+        money_sum().alias("s"),
         F.stddev_pop("price").alias("sd"),
         F.min("price").alias("lo"),
         F.max("price").alias("hi"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.quantiles import exact_quantiles
 from shopflow.schema import MODEL_FEATURES, SAMPLE_SIZE, SEED
+from shopflow.session import materialize
 
 ZERO_NORM = 1e-10
 
@@ -175,8 +176,9 @@ def pairwise_cosine(vectors: DataFrame, max_users: int = SAMPLE_SIZE, extra: Seq
 
 def cosine_similarity(profiles: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Cosine similarity of every ordered pair of sampled users' z-scored vectors."""
-    vecs = sampled_vectors(profiles, n, seed)
-    return pairwise_cosine(vecs.select("user_id", "features"), max_users=n)
+    # Both sides of the pairs read the sample, which is therefore computed once.
+    vecs = materialize(sampled_vectors(profiles, n, seed).select("user_id", "features"))
+    return pairwise_cosine(vecs, max_users=n)
 
 
 def similarity_block(profiles: DataFrame, size: int = 100, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
@@ -185,6 +187,6 @@ def similarity_block(profiles: DataFrame, size: int = 100, n: int = SAMPLE_SIZE,
     Z-scores are fitted on the whole sample; only the first ``size`` users by
     sample rank are paired.
     """
-    vecs = sampled_vectors(profiles, n, seed).where(F.col("rank") <= size)
+    vecs = materialize(sampled_vectors(profiles, n, seed).where(F.col("rank") <= size))
     out = pairwise_cosine(vecs.select("user_id", "features", "rank"), max_users=size, extra=("rank",))
     return out.select("user_a", "user_b", "rank_a", "rank_b", "cosine")

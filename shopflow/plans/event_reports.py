@@ -13,7 +13,7 @@ from shopflow.operators import clean as C
 from shopflow.operators import features as U
 from shopflow.operators import metrics as M
 from shopflow.operators import visits
-from shopflow.functions.columns import category_top, money
+from shopflow.functions.columns import category_top, money_sum
 from shopflow.plans.features_stage import build_user_features as stage_two
 from shopflow.plans.ingest import ingest_events, reingest_sources
 from shopflow.streaming.incremental import finish_state, fold_batch
@@ -162,7 +162,7 @@ def source_totals(clean: DataFrame) -> DataFrame:
     """Events and revenue (cents, halves up) per source of a clean table."""
     return clean.groupBy("source").agg(
         F.count(F.lit(1)).alias("events"),
-        F.round(F.sum(money("price")), 2).cast("double").alias("revenue"),
+        F.round(money_sum("price"), 2).cast("double").alias("revenue"),
     )
 
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.columns import money
+from shopflow.functions.columns import money_sum
 from shopflow.operators.metrics import GROUP_COLUMNS, grouping_id_of, metrics_document_from_groups
 from shopflow.session import materialize
 
@@ -62,7 +62,7 @@ def batch_state(clean: DataFrame) -> DataFrame:
     grouped = clean.groupingSets(sets, *[F.col(c) for c in cols]).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("n"),
-        F.sum(money("price")).alias("s"),
+        money_sum("price").alias("s"),
         F.avg("price").alias("mean"),
         (F.var_pop("price") * F.count(F.lit(1))).alias("m2"),
         F.min("price").alias("lo"),
