@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.functions.columns import round_half_up
+from shopflow.functions.columns import money_sum, round_half_up
 from shopflow.operators import clean as C
 from shopflow.operators import features as U
 from shopflow.plans.features_stage import build_user_features
@@ -28,6 +30,15 @@ def test_large_values_keep_their_size_when_rounded(spark):
     assert [r[0] for r in df.select(round_half_up("v", 4)).collect()] == [1e15, 1e21, 922337203685477.6, 0.0001, 2.0]
 
 
+def test_sums_of_money_are_exact(spark):
+    prices = ["0.1"] * 10 + ["29.99", "0.000001", "999999999.99", "1000000000", "1e15", "123456789012.25"]
+    df = spark.createDataFrame([(float(p),) for p in prices], "price double")
+    assert df.agg(money_sum()).first()[0] == sum(map(Decimal, prices))
+    assert df.where("price < 1").agg(money_sum()).first()[0] == Decimal("1.000001")
+    assert df.where("price > 1e10").agg(money_sum()).first()[0] == Decimal("1000123456789012.25")
+    assert df.limit(0).agg(money_sum()).first()[0] is None
+
+
 def test_an_empty_clean_table_leaves_the_profiles_as_they_are(spark, tmp_out):
     row = (1, "b", 2.0, 1, 2020, 1, 10, 2, "c", "low", "a")
     clean = spark.createDataFrame([row], CLEAN_EVENT_SCHEMA)
