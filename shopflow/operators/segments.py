@@ -48,9 +48,25 @@ def nearest_distance(centres: Sequence[Sequence[float]]) -> Column:
     return F.sqrt(F.array_min(squared_distances(centres)))
 
 
-def distance_to(centres: Sequence[Sequence[float]], segment: Column) -> Column:
-    """Euclidean distance from ``features`` to the centre of ``segment``."""
-    return F.sqrt(F.element_at(squared_distances(centres), segment + 1))
+def _with_distances(data: DataFrame, **centres: Sequence[Sequence[float]]) -> DataFrame:
+    """``features`` with the squared distances to each named set of centres.
+
+    The centres come as a broadcast row, not as constants, so that the code
+    Spark generates for one step serves all others too.
+    """
+    row = data.sparkSession.createDataFrame([tuple(centres.values())], ", ".join(f"`{n}_centres` array<array<double>>" for n in centres))
+
+    def to(name: str, centre: int, size: int) -> str:
+        gaps = [f"(features[{i}] - {name}_centres[{centre}][{i}])" for i in range(size)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    sums = [f"array({', '.join(to(n, i, len(c)) for i, c in enumerate(cs))}) AS {n}" for n, cs in centres.items()]
+    return data.crossJoin(F.broadcast(row)).selectExpr("features", *sums)
+
+
+def _nearest_of(distances: str) -> Column:
+    """Place, from 1, of the smallest of some distances."""
+    return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
 def _farthest(vectors: DataFrame, centres: Sequence[Sequence[float]]) -> list[float] | None:
@@ -97,27 +113,26 @@ def kmeans_segments(vectors: DataFrame, k: int = N_SEGMENTS, seed: int = SEED, s
     if not sample:
         return data.select("user_id", F.lit(0).alias("segment"))
     centres = starting_centres(np.array(sample, float), k, seed)
-    own = None
+    means = [F.avg(F.col("features").getItem(i)).alias(f"c{i}") for i in range(len(centres[0]))]
+    before = None
     while True:
-        # ``own`` is each user's segment in the last step, whose means are now the centres.
-        moved = F.lit(True) if own is None else distance_to(centres, own) > nearest_distance(centres) * (1 + SETTLED)
-        segment = nearest_segment(centres)
-        means = [F.avg(F.col("features").getItem(i)).alias(f"c{i}") for i in range(len(centres[0]))]
-        rows = data.groupBy(segment.alias("segment")).agg(F.count_if(moved).alias("moved"), *means).collect()
-        settled = not any(r["moved"] for r in rows)
+        # ``before`` are the centres that gave every user the segment whose mean is now a centre.
+        near = _with_distances(data, now=centres, then=before or centres)
+        kept = F.sqrt(F.element_at("now", _nearest_of("then"))) <= F.sqrt(F.array_min("now")) * (1 + SETTLED)
+        rows = near.groupBy(_nearest_of("now").alias("place")).agg(F.count_if(~kept).alias("moved"), *means).collect()
+        settled = before is not None and not any(r["moved"] for r in rows)
         far = _farthest(data, centres) if settled and len(rows) < k else None
         if settled and far is None:
             break
         if far is not None:
-            used = {r["segment"] for r in rows}
-            centres, own = [c for i, c in enumerate(centres) if i in used] + [far], None
+            used = {r["place"] - 1 for r in rows}
+            centres, before = [c for i, c in enumerate(centres) if i in used] + [far], None
             continue
-        centres = list(centres)
+        before, centres = centres, list(centres)
         for r in rows:
-            centres[r["segment"]] = [r[f"c{i}"] for i in range(len(centres[0]))]
-        own = segment
+            centres[r["place"] - 1] = [r[f"c{i}"] for i in range(len(means))]
     order = sorted(range(len(centres)), key=lambda i: centres[i])
-    number = F.element_at(F.array(*[F.lit(order.index(i)) for i in range(len(centres))]), own + 1)
+    number = F.element_at(F.array(*[F.lit(order.index(i)) for i in range(len(centres))]), nearest_segment(before) + 1)
     return materialize(data.select("user_id", number.alias("segment")))
 
 
