@@ -82,7 +82,7 @@ def test_kmeans_segments_converged(spark, sf001):
 
 def test_kmeans_goes_on_until_it_has_converged(spark, monkeypatch):
     # Evenly spread users and centres that all start at one end: over a hundred steps are needed.
-    df = spark.range(400).selectExpr("id AS user_id", "array(double(id)) AS features")
+    df = spark.range(0, 400, 1, 1).selectExpr("id AS user_id", "array(double(id)) AS features")
     monkeypatch.setattr(S, "starting_centres", lambda sample, k, seed: [[float(i)] for i in range(k)])
     seg = S.kmeans_segments(df, k=10).toPandas().sort_values("user_id")
     place, segment = seg["user_id"].to_numpy(float), seg["segment"].to_numpy()
