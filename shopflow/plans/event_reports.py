@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators import baskets, past_profiles
 from shopflow.operators import clean as C
 from shopflow.operators import features as U
 from shopflow.operators import metrics as M
@@ -235,6 +236,21 @@ def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.user_visits(read_shop_events(spark, data_dir))
 
 
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products left in the cart of a session, for reminders."""
+    return baskets.abandoned_carts(read_shop_events(spark, data_dir))
+
+
+def viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the page of every product, the ten others that share most sessions with it."""
+    return baskets.viewed_together(read_shop_events(spark, data_dir))
+
+
+def events_with_past_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its shopper's profile as known before that month, as training data for models."""
+    return past_profiles.events_with_past_profile(read_shop_events(spark, data_dir))
+
+
 def split_single_multi_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.split_single_multi_source(_clean(spark, data_dir))
 
