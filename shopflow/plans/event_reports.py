@@ -149,13 +149,16 @@ def rerun_one_source(
 
 
 def incremental_metrics(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
-    """Fold the clean rows into the saved metrics state, kept apart by source, then finish it.
+    """Fold the clean rows into the saved metrics state, one source after the other, then finish it.
 
-    All sources are folded in one job; the finished document depends only on
-    the stored state.
+    The rows are first written by source, so that each fold reads only its own.
     """
     state = state_path or scratch_path(spark, "metrics-state")
-    fold_batch(_clean(spark, data_dir), state)
+    batches = scratch_path(spark, "clean-batches")
+    write_clean_events(_clean(spark, data_dir), batches)
+    clean = read_clean_events(spark, batches)
+    for row in clean.select("source").distinct().collect():
+        fold_batch(clean.where(F.col("source") == row["source"]), state)
     return finish_state(spark, state)
 
 

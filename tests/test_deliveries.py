@@ -1,7 +1,9 @@
 """Sources that arrive in several files, or again, and exports with awkward names and fields."""
 
 import os
+import pathlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators.clean import clean_events
@@ -12,7 +14,7 @@ from shopflow.operators.vectors import standardize
 from shopflow.plans import profile_reports
 from shopflow.plans.ingest import ingest_events
 from shopflow.schema import MODEL_FEATURES, RAW_COLUMNS, USER_FEATURE_SCHEMA
-from shopflow.sources.csv_exports import csv_multi_file_scan, csv_typed_scan
+from shopflow.sources.csv_exports import BadHeaderError, csv_events, csv_multi_file_scan, csv_typed_scan
 from shopflow.sources.parquet_store import read_clean_events
 from shopflow.sources.tables import read_shop_events
 from shopflow.streaming.ingest_stream import run_streaming_ingest
@@ -85,3 +87,25 @@ def test_constant_missing_and_single_profiles(spark, sf0001):
 def test_exact_quartiles_equal_reference_sql(spark, sf001, duck_sf001):
     want = duck_sf001.execute(profile_reports.EXACT_FEATURE_QUANTILES_SQL)
     assert_same_rows(profile_reports.exact_feature_quantiles(spark, sf001), want, rel=1e-12)
+
+
+def test_files_read_without_line_numbers_give_the_same_rows(spark, tmp_out):
+    names = list(RAW_COLUMNS)
+    line = '2020-01-01 00:00:00 UTC,view,1,2,a.b,"x, ""y""",1.5,7,s'
+    turned = ",".join(reversed(names))
+    files = {
+        "a b/one+1.csv": [",".join(names), line, line, "", "2020-01-01 00:00:00 UTC,view,n/a", line + ",more"],
+        "c/[two].csv": [turned, "s,7,2.5,NA, z ,2,1,cart,2020-01-01 00:00:00 UTC"],
+        "c/header_only.csv": [turned],
+    }
+    for name, lines in files.items():
+        path = pathlib.Path(tmp_out, name)
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("\n".join(lines) + "\n")
+    pathlib.Path(tmp_out, "empty.csv").touch()
+    found = csv_events(spark, tmp_out)
+    assert found.count() == 5
+    assert_same_rows(found, csv_typed_scan(spark, tmp_out).drop("line_no"))
+    pathlib.Path(tmp_out, "bad.csv").write_text("event_time,price\n")
+    with pytest.raises(BadHeaderError, match="bad.csv"):
+        csv_events(spark, tmp_out)
