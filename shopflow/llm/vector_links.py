@@ -22,7 +22,7 @@ from shopflow.llm.components import connected_components
 from shopflow.llm.vectors import common_dimension, usable_vectors
 from shopflow.session import materialize
 
-BLOCK_DIMENSIONS = 8
+BLOCK_DIMENSIONS = 16
 #: Leading coordinates of a block that span its grid.
 GRID_DIMENSIONS = 2
 
@@ -30,6 +30,9 @@ GRID_DIMENSIONS = 2
 PIECE_ROWS = 4096
 TILE_ROWS = 1024
 
+#: More than single precision can be wrong about a squared distance of unit vectors.
+QUICK_ERROR = 1e-5
+
 #: Sides of a comparison: vectors at home in the cell, and vectors near it.
 HOME, OTHER = 0, 1
 
@@ -49,25 +52,35 @@ def block_budgets(dimension: int, min_cosine: float) -> list[float]:
     return [squared * (s.stop - s.start) / dimension for s in block_slices(dimension)]
 
 
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Of every row of ``left`` to every row of ``right``, added up in the same order wherever it is done."""
-    total = np.zeros((len(left), len(right)))
-    for a, b in zip(left.T, right.T, strict=True):
-        total += np.subtract.outer(a, b) ** 2
-    return total
+def near_in_block(left: np.ndarray, right: np.ndarray, budget: float) -> np.ndarray:
+    """Which rows of ``left`` and ``right`` have a squared distance within ``budget``.
+
+    One product in single precision rules out nearly all pairs. The distances of
+    the rest are added up in the same order wherever a pair is compared, so that
+    every comparison decides alike.
+    """
+    a = np.column_stack([left, (left**2).sum(axis=1), np.ones(len(left))]).astype(np.float32)
+    b = np.column_stack([-2 * right, np.ones(len(right)), (right**2).sum(axis=1)]).astype(np.float32)
+    near = a @ b.T <= np.float32(budget + QUICK_ERROR)
+    rows, columns = np.nonzero(near)
+    distances = np.zeros(len(rows))
+    for x, y in zip(left.T, right.T, strict=True):
+        distances += (x[rows] - y[columns]) ** 2
+    near[rows, columns] = distances <= budget
+    return near
 
 
 def tile_links(left: np.ndarray, right: np.ndarray, block: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of ``left`` and ``right`` that have links first admitted by ``block``, and the links between them."""
     slices, budgets = block_slices(left.shape[1]), block_budgets(left.shape[1], min_cosine)
-    near = squared_distances(left[:, slices[block]], right[:, slices[block]]) <= budgets[block]
+    near = near_in_block(left[:, slices[block]], right[:, slices[block]], budgets[block])
     rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
     a, b = left[rows], right[columns]
     linked = near[np.ix_(rows, columns)] & (a @ b.T >= min_cosine)
     for earlier in range(block):
         if not linked.any():
             break
-        linked &= squared_distances(a[:, slices[earlier]], b[:, slices[earlier]]) > budgets[earlier]
+        linked &= ~near_in_block(a[:, slices[earlier]], b[:, slices[earlier]], budgets[earlier])
     return rows, columns, linked
 
 

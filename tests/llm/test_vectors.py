@@ -47,10 +47,11 @@ def test_small_tables_return_all_candidates(spark):
     assert neighbours.nearest(df.limit(0), df.limit(0)).collect() == []
 
 
-@pytest.mark.parametrize("piece_rows", [vector_links.PIECE_ROWS, 6])
-def test_links_equal_brute_force(spark, monkeypatch, piece_rows):
+@pytest.mark.parametrize("piece_rows, repeats", [(vector_links.PIECE_ROWS, 1), (vector_links.PIECE_ROWS, 3), (6, 3)])
+def test_links_equal_brute_force(spark, monkeypatch, piece_rows, repeats):
     monkeypatch.setattr(vector_links, "PIECE_ROWS", piece_rows)
-    values = vectors(3)
+    # Repeated components keep all cosines and make vectors of several blocks.
+    values = np.tile(vectors(3), repeats)
     df = table(spark, values)
     found = {r["vec_id"]: tuple(r)[1:] for r in vector_links.linked_vectors(df, 0.93).collect()}
     units = values / np.linalg.norm(values, axis=1, keepdims=True)
