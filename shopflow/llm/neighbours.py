@@ -113,28 +113,32 @@ class SubstringIndex:
         self.tables = []
         for part in parts.T:
             order = np.argsort(part, kind="stable")
-            keys, starts = np.unique(part[order], return_index=True)
-            self.tables.append((keys, np.append(starts, len(part)), order))
+            keys, starts, bucket = np.unique(part[order], return_index=True, return_inverse=True)
+            bucket_of = np.empty(len(part), np.int64)
+            bucket_of[order] = bucket
+            self.tables.append((keys, np.append(starts, len(part)), order, bucket_of))
 
     def within(self, code: np.uint64, radius: int) -> np.ndarray:
         """Positions of all codes at most ``radius`` bits from ``code``."""
         near = np.zeros(len(self.codes), bool)
-        own = np.array([code]).view(np.uint16)
-        for part, (keys, starts, order) in zip(own, self.tables, strict=True):
-            for bucket in self._probe(part, keys, radius // SUBSTRINGS):
+        own, reach = np.array([code]).view(np.uint16), radius // SUBSTRINGS
+        for part, (keys, starts, order, bucket_of) in zip(own, self.tables, strict=True):
+            if reach > 1:
+                # So many buckets are near that marking rows by bucket beats visiting each.
+                near |= (np.bitwise_count(keys ^ part) <= reach)[bucket_of]
+                continue
+            for bucket in self._lookup(part, keys, reach):
                 near[order[starts[bucket] : starts[bucket + 1]]] = True
         found = np.flatnonzero(near)
         return found[np.bitwise_count(self.codes[found] ^ code) <= radius]
 
     @staticmethod
-    def _probe(part: np.uint16, keys: np.ndarray, radius: int) -> np.ndarray:
-        """Buckets whose key is within ``radius`` bits: looked up one by one while those are few."""
-        if radius <= 1:
-            flips = [0, *(1 << b for b in range(SUBSTRING_BITS) if radius)]
-            wanted = part ^ np.array(flips, np.uint16)
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            return at[keys[at] == wanted]
-        return np.flatnonzero(np.bitwise_count(keys ^ part) <= radius)
+    def _lookup(part: np.uint16, keys: np.ndarray, radius: int) -> np.ndarray:
+        """Buckets whose key is the same but for at most ``radius`` bits, 0 or 1."""
+        flips = [0, *(1 << b for b in range(SUBSTRING_BITS) if radius)]
+        wanted = part ^ np.array(flips, np.uint16)
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return at[keys[at] == wanted]
 
 
 def _blocks(df: DataFrame, id_column: str, vector: str, shared, k: int | None, rows: int) -> DataFrame:
