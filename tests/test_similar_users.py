@@ -57,6 +57,13 @@ def test_far_blocks_are_not_compared(spark):
     assert similar._near_blocks(blocks, 4, 0.001).count() <= blocks.count() * 3
 
 
+def test_blocks_apart_by_more_than_their_radii_are_not_compared(spark):
+    balls = [(0, [1.0, 0.0], 0.1, 0.99), (1, [0.866, 0.5], 0.1, 0.99), (2, [0.985, 0.174], 0.1, 0.99)]
+    blocks = spark.createDataFrame(balls, "block long, centre array<double>, radius double, least double")
+    near = {(r["block"], r["other_block"]) for r in similar._near_blocks(blocks, 2, 0.001).collect()}
+    assert near == {(0, 0), (1, 1), (2, 2), (0, 2), (2, 0)}
+
+
 def test_few_and_chosen_users(spark):
     vectors = np.array([[1.0, 0.0], [-1.0, 0.0], [0.0, 0.0]])
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], COLUMNS)
