@@ -149,20 +149,52 @@ def user_feature_counts(clean: DataFrame, keys: Sequence[str] = ("user_id",)) ->
     )
 
 
+_TOTALS = ("spend", "sd", "lo", "hi", "i_max", "i_min", "weekend")
+
+
+def compact_feature_counts(clean: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """The counts of ``user_feature_counts`` as they are best stored: prices and months only in the totals of each key.
+
+    ``GROUPING SETS ((keys, category_top), (keys, brand), (keys, hour), (keys,
+    price_bucket))`` carries only a count, at the price of a second scan for the totals.
+    """
+    keys, i = list(keys), _month_index()
+    totals = clean.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        money_sum("price").alias("spend"),
+        F.stddev_samp("price").alias("sd"),
+        F.min("price").alias("lo"),
+        F.max("price").alias("hi"),
+        F.max(i).alias("i_max"),
+        F.min(i).alias("i_min"),
+        F.count_if(F.col("dow") >= 5).alias("weekend"),
+    )
+    sets = [[F.col(k) for k in keys] + [F.col(d)] for d in _DIMENSIONS]
+    counts = clean.groupingSets(sets, *[F.col(c) for c in keys + list(_DIMENSIONS)]).agg(
+        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n")
+    )
+    user = totals.withColumn("gid", F.lit(_grouping_ids(keys)["user"]).cast("long"))
+    return counts.unionByName(user, allowMissingColumns=True).select(*keys, *_DIMENSIONS, "gid", "n", *_TOTALS)
+
+
 def merge_feature_counts(parts: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """The counts of several batches of events, as ``user_feature_counts`` gives them, added up to those of all.
+    """The counts of several batches of events, as ``compact_feature_counts`` gives them, added up to those of all.
 
     The squared deviations of a union are those of its parts plus each part's
-    own distance from the common mean.
+    own distance from the common mean. A user has few counts, however many
+    events, so one shuffle by user serves every step from here on.
     """
-    group = [*keys, "gid", *_DIMENSIONS]
-    whole = Window.partitionBy(*group)
+    keys = list(keys)
+    parts = parts.repartition(*keys)
+    is_user = F.col("gid") == _grouping_ids(keys)["user"]
+    whole = Window.partitionBy(*keys)
     common_mean = F.sum("spend").over(whole).cast("double") / F.sum("n").over(whole)
     shift = F.col("spend").cast("double") / F.col("n") - common_mean
     within = F.coalesce(F.col("sd") * F.col("sd") * (F.col("n") - 1), F.lit(0.0))
-    return (
-        parts.withColumn("squares", within + F.col("n") * shift * shift)
-        .groupBy(*group)
+    totals = (
+        parts.where(is_user)
+        .withColumn("squares", within + F.col("n") * shift * shift)
+        .groupBy(*keys, "gid")
         .agg(
             F.sum("n").alias("n"),
             F.sum("spend").alias("spend"),
@@ -174,6 +206,8 @@ def merge_feature_counts(parts: DataFrame, keys: Sequence[str] = ("user_id",)) -
             F.sum("weekend").alias("weekend"),
         )
     )
+    counts = parts.where(~is_user).groupBy(*keys, "gid", *_DIMENSIONS).agg(F.sum("n").alias("n"))
+    return counts.unionByName(totals, allowMissingColumns=True).select(*keys, *_DIMENSIONS, "gid", "n", *_TOTALS)
 
 
 def _narrow_user_features(clean: DataFrame, keys: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators.features import features_from_counts, merge_feature_counts, user_feature_counts
+from shopflow.operators.features import compact_feature_counts, features_from_counts, merge_feature_counts
 from shopflow.plans.ingest import ingest_events
 from shopflow.session import scratch_path
 from shopflow.sources.parquet_store import read_clean_events, read_user_features, source_folder, write_user_features
@@ -23,7 +23,7 @@ def fold_source(spark: SparkSession, clean: DataFrame, source: str, state_path:
     Events of other sources are not read again. A source without clean events
     leaves nothing behind, and users that no source holds any more disappear.
     """
-    user_feature_counts(clean).write.mode("overwrite").parquet(source_folder(spark, state_path, source))
+    compact_feature_counts(clean).write.mode("overwrite").parquet(source_folder(spark, state_path, source))
     counts = merge_feature_counts(spark.read.parquet(state_path))
     write_user_features(features_from_counts(counts), profiles_path)
 

@@ -66,3 +66,9 @@ def test_csv_main_pass_has_no_shuffle(spark):
     # The files were read once, into stored lines, and are not read again.
     assert _scans(plan, "text") == 0 and "ExistingRDD" in plan
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_stored_counts_hold_prices_once_per_user(spark, sf0001):
+    clean = C.clean_events(read_shop_events(spark, sf0001))
+    counts = U.compact_feature_counts(clean)
+    assert counts.where("spend IS NOT NULL").count() == clean.select("user_id").distinct().count()
