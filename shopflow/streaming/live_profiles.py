@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.clean import clean_events
-from shopflow.operators.features import features_from_counts, merge_feature_counts, user_feature_counts
+from shopflow.operators.features import compact_feature_counts, features_from_counts, merge_feature_counts
 from shopflow.schema import USER_FEATURE_COLUMNS, USER_FEATURE_SCHEMA
 from shopflow.session import materialize
 from shopflow.streaming.deliveries import read_version, take_deliveries, write_version
@@ -39,7 +39,7 @@ def parts_within(number: int) -> list[int]:
 
 def fold_delivery(spark: SparkSession, clean: DataFrame, source: str, number: int, root: str) -> None:
     """Store the counts of a delivery and the profiles it changed, and bring the profile table up to date."""
-    counts = materialize(user_feature_counts(clean))
+    counts = materialize(compact_feature_counts(clean))
 
     def stored(parts: list[int]) -> DataFrame:
         paths = [f"{root}/counts/{p}" for p in parts]
