@@ -11,6 +11,7 @@ import tempfile
 from shopflow.operators import clean as C
 from shopflow.operators import features as U
 from shopflow.operators import metrics as M
+from shopflow.plans import event_reports
 from shopflow.sources.csv_exports import csv_typed_scan
 from shopflow.sources.tables import read_shop_events
 
@@ -68,6 +69,12 @@ def test_csv_main_pass_has_no_shuffle(spark):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_profile_reports_count_choices_without_prices(spark, sf0001):
+    for report in (event_reports.user_features,):
+        expanded = re.findall(r"^\(\d+\) Expand.*\nInput \[\d+\]: \[(.*)\]", plan_of(report(spark, sf0001)), flags=re.M)
+        assert expanded and not any("price#" in columns for columns in expanded)
+
+
 def test_stored_counts_hold_prices_once_per_user(spark, sf0001):
     clean = C.clean_events(read_shop_events(spark, sf0001))
     counts = U.compact_feature_counts(clean)
