@@ -70,7 +70,7 @@ def test_csv_main_pass_has_no_shuffle(spark):
 
 
 def test_profile_reports_count_choices_without_prices(spark, sf0001):
-    for report in (event_reports.user_features,):
+    for report in (event_reports.user_features, event_reports.user_features_by_source):
         expanded = re.findall(r"^\(\d+\) Expand.*\nInput \[\d+\]: \[(.*)\]", plan_of(report(spark, sf0001)), flags=re.M)
         assert expanded and not any("price#" in columns for columns in expanded)
 
