@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.schema import NAMED_EXPORTS
 
@@ -32,8 +33,10 @@ def announce(spark: SparkSession, notices: str, source: str, table: str) -> None
     spark.createDataFrame([(source, table)], NOTICE).coalesce(1).write.mode("append").json(notices)
 
 
-def take_deliveries(spark: SparkSession, notices: str, checkpoint: str, handle: Handler, source_column: str = "source_file") -> None:
-    """Handle every announced delivery that was not handled before, in the order of their notices."""
+def start_deliveries(
+    spark: SparkSession, notices: str, checkpoint: str, handle: Handler, source_column: str = "source_file", available_now: bool = True
+) -> StreamingQuery:
+    """Start (or resume) handling the announced deliveries; without ``available_now``, also those announced later."""
 
     def process(batch: DataFrame, number: int) -> None:
         for notice in batch.collect():
@@ -42,7 +45,13 @@ def take_deliveries(spark: SparkSession, notices: str, checkpoint: str, handle:
 
     stream = spark.readStream.schema(NOTICE).option("maxFilesPerTrigger", 1).json(notices)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
+    return writer.start()
+
+
+def take_deliveries(spark: SparkSession, notices: str, checkpoint: str, handle: Handler, source_column: str = "source_file") -> None:
+    """Handle every announced delivery that was not handled before, in the order of their notices."""
+    start_deliveries(spark, notices, checkpoint, handle, source_column).awaitTermination()
 
 
 def write_version(df: DataFrame, path: str, number: int) -> None:

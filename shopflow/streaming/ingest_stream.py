@@ -23,6 +23,7 @@ from shopflow.operators.clean import clean_events
 from shopflow.schema import RAW_EVENT_SCHEMA
 from shopflow.sources.metrics_store import write_metrics_document
 from shopflow.sources.parquet_store import read_clean_events, write_clean_events
+from shopflow.streaming.deliveries import start_deliveries
 from shopflow.streaming.incremental import finish_state, fold_batch
 
 
@@ -76,6 +77,17 @@ def start_streaming_ingest(
     return writer.start()
 
 
+def start_delivered_ingest(spark: SparkSession, notices: str, out_root: str, available_now: bool = True) -> StreamingQuery:
+    """Start (or resume) the ingest of announced exports, one per micro-batch, each read by as many tasks as it needs."""
+    layout = StreamLayout(out_root)
+    process = _process_batch(layout, "source_file")
+
+    def handle(events: DataFrame, source: str, number: int) -> None:
+        process(events, number)
+
+    return start_deliveries(spark, notices, layout.checkpoint, handle, available_now=available_now)
+
+
 def finish_streaming_ingest(spark: SparkSession, out_root: str) -> DataFrame:
     """Finish the metrics state into the metrics document, write it and return it."""
     layout = StreamLayout(out_root)

@@ -13,11 +13,12 @@ from shopflow.operators.segments import pca_explained_variance, pca_projection
 from shopflow.operators.vectors import standardize
 from shopflow.plans import profile_reports
 from shopflow.plans.ingest import ingest_events
+from shopflow.plans.stream_reports import announce_exports
 from shopflow.schema import MODEL_FEATURES, RAW_COLUMNS, USER_FEATURE_SCHEMA
 from shopflow.sources.csv_exports import BadHeaderError, csv_events, csv_multi_file_scan, csv_typed_scan
 from shopflow.sources.parquet_store import read_clean_events
 from shopflow.sources.tables import read_shop_events
-from shopflow.streaming.ingest_stream import run_streaming_ingest
+from shopflow.streaming.ingest_stream import run_streaming_ingest, start_delivered_ingest
 from tests.compare import assert_same_rows
 
 LINE = "2019-10-01 00:00:00 UTC,view,1,2,{code},{brand},3.5,7,s"
@@ -109,3 +110,13 @@ def test_files_read_without_line_numbers_give_the_same_rows(spark, tmp_out):
     pathlib.Path(tmp_out, "bad.csv").write_text("event_time,price\n")
     with pytest.raises(BadHeaderError, match="bad.csv"):
         csv_events(spark, tmp_out)
+
+
+def test_an_export_of_many_files_is_ingested_in_one_batch(spark, sf0001, tmp_path):
+    events = spark.read.parquet(f"{sf0001}/shop_events.parquet")
+    events.repartition(3).write.parquet(f"{tmp_path}/shop_events.parquet")
+    announce_exports(spark, str(tmp_path), f"{tmp_path}/notices")
+    start_delivered_ingest(spark, f"{tmp_path}/notices", str(tmp_path)).awaitTermination()
+    written = spark.read.parquet(f"{tmp_path}/clean_events")
+    assert written.count() == clean_events(events).count()
+    assert written.select("source", "batch").distinct().count() == written.select("source").distinct().count()
