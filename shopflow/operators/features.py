@@ -16,14 +16,14 @@ a user's raw events in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import money_sum, round_half_up
 from shopflow.operators.clean import CLEAN_EVENTS_SQL
-from shopflow.schema import ROUNDED_FEATURES, USER_FEATURE_COLUMNS
+from shopflow.schema import PRICE_BUCKETS, ROUNDED_FEATURES, USER_FEATURE_COLUMNS
 
 _DIMENSIONS = ("category_top", "brand", "hour", "price_bucket")
 
@@ -210,15 +210,22 @@ def merge_feature_counts(parts: DataFrame, keys: Sequence[str] = ("user_id",)) -
     return counts.unionByName(totals, allowMissingColumns=True).select(*keys, *_DIMENSIONS, "gid", "n", *_TOTALS)
 
 
+def _largest(counts: Mapping[object, Column]) -> Column:
+    """The value with the largest count, ties to the first value."""
+    values, numbers = F.array(*[F.lit(v) for v in counts]), F.array(*counts.values())
+    return F.element_at(values, F.array_position(numbers, F.array_max(numbers)).cast("int"))
+
+
 def _narrow_user_features(clean: DataFrame, keys: list[str]) -> DataFrame:
     """Same aggregates as the single pass, from two aggregations joined on the keys.
 
-    The price, calendar and weekend aggregates read only those columns; the
-    per-dimension counts read only the dimension columns and carry just a
-    count through their shuffle.  On a columnar table the two scans together
-    read about what one scan reads, and both results are partitioned by the
-    keys, so the join adds no exchange. Several keys are joined as one struct,
-    in which a missing source equals another.
+    Hours and price bands are few, so they are counted in columns beside the
+    price, calendar and weekend aggregates, one row per key. Only categories
+    and brands get a row per value, which carries just a count; these rows are
+    most of what a task has to hold.  On a columnar table the two scans
+    together read about what one scan reads, and both results are partitioned
+    by the keys, so the join adds no exchange. Several keys are joined as one
+    struct, in which a missing source equals another.
     """
     names, i = keys, _month_index()
     if len(names) > 1:
@@ -232,27 +239,21 @@ def _narrow_user_features(clean: DataFrame, keys: list[str]) -> DataFrame:
         F.max(i).alias("i_max"),
         F.min(i).alias("i_min"),
         F.count_if(F.col("dow") >= 5).alias("weekend"),
+        _largest({h: F.count_if(F.col("hour") == h) for h in range(24)}).alias("peak_hour"),
+        _largest({b: F.count_if(F.col("price_bucket") == b) for b in sorted(PRICE_BUCKETS)}).alias("dominant_bucket"),
     )
-    dims = list(_DIMENSIONS)
-    cols = keys + dims
-    n = len(cols)
-    gid_of = {d: sum(1 << (n - 1 - j) for j, c in enumerate(cols) if c not in set(keys) | {d}) for d in dims}
-    counts = clean.groupingSets([[F.col(k) for k in keys] + [F.col(d)] for d in dims], *[F.col(c) for c in cols]).agg(
-        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n")
+    cols = [*keys, "category_top", "brand"]
+    counts = clean.groupingSets([[F.col(c) for c in [*keys, d]] for d in cols[-2:]], *[F.col(c) for c in cols]).agg(
+        F.grouping("brand").alias("is_category"), F.count(F.lit(1)).alias("n")
     )
-    gid = F.col("gid")
-    total = F.sum(F.when(gid == gid_of["category_top"], F.col("n"))).over(Window.partitionBy(*keys))
-    p = F.col("n") / F.col("total")
-
-    def mode_of(dim: str) -> Column:
-        return F.min(F.when(gid == gid_of[dim], F.struct((-F.col("n")).alias("neg"), F.col(dim).alias("v"))))["v"]
-
-    modes = counts.withColumn("total", total).groupBy(*keys).agg(
-        (F.sum(F.when(gid == gid_of["category_top"], -p * F.log2(p))) + F.lit(0.0)).alias("entropy_cat"),
-        mode_of("brand").alias("top_brand"),
-        F.max(F.when(gid == gid_of["brand"], F.col("n"))).alias("top_brand_n"),
-        mode_of("hour").alias("peak_hour"),
-        mode_of("price_bucket").alias("dominant_bucket"),
+    is_category, n = F.col("is_category") == 1, F.col("n")
+    # Entropy from sums that need no total beforehand, so that counts are added up as they come, not sorted by key.
+    events = F.sum(F.when(is_category, n))
+    entropy = F.log2(events.cast("double")) - F.sum(F.when(is_category, n * F.log2(n.cast("double")))) / events
+    modes = counts.groupBy(*keys).agg(
+        round_half_up(entropy, 12).alias("entropy_cat"),
+        F.min(F.when(~is_category, F.struct((-n).alias("neg"), F.col("brand").alias("v"))))["v"].alias("top_brand"),
+        F.max(F.when(~is_category, n)).alias("top_brand_n"),
     )
     joined = totals.join(modes, keys)
     return joined if names == keys else joined.select("key.*", "*").drop("key")

@@ -75,6 +75,14 @@ def test_profile_reports_count_choices_without_prices(spark, sf0001):
         assert expanded and not any("price#" in columns for columns in expanded)
 
 
+def test_profile_reports_hold_rows_only_for_categories_and_brands(spark, sf0001):
+    for report in (event_reports.user_features, event_reports.user_features_by_source):
+        plan = plan_of(report(spark, sf0001))
+        expanded = re.findall(r"^\(\d+\) Expand.*\nInput \[\d+\]: \[(.*)\]", plan, flags=re.M)
+        assert expanded and not any(c in columns for columns in expanded for c in ("hour#", "price_bucket#"))
+        assert "Window" not in plan
+
+
 def test_stored_counts_hold_prices_once_per_user(spark, sf0001):
     clean = C.clean_events(read_shop_events(spark, sf0001))
     counts = U.compact_feature_counts(clean)
