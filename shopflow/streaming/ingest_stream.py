@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.operators.clean import clean_events
 from shopflow.schema import RAW_EVENT_SCHEMA
 from shopflow.sources.metrics_store import write_metrics_document
-from shopflow.sources.parquet_store import read_clean_events, write_clean_events
+from shopflow.sources.parquet_store import read_clean_batch, read_clean_events, write_clean_events
 from shopflow.streaming.deliveries import start_deliveries
 from shopflow.streaming.incremental import finish_state, fold_batch
 
@@ -45,12 +45,9 @@ class StreamLayout:
 
 def _process_batch(layout: StreamLayout, source_col: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_events(batch, source_col=source_col).persist()
-        try:
-            write_clean_events(clean, layout.clean, batch=str(batch_id))
-            fold_batch(clean, layout.state, batch=str(batch_id))
-        finally:
-            clean.unpersist()
+        write_clean_events(clean_events(batch, source_col=source_col), layout.clean, batch=str(batch_id))
+        # Each event is cleaned once: the metrics take the rows as they were written.
+        fold_batch(read_clean_batch(batch.sparkSession, layout.clean, str(batch_id)), layout.state, batch=str(batch_id))
 
     return process
 
@@ -78,12 +75,17 @@ def start_streaming_ingest(
 
 
 def start_delivered_ingest(spark: SparkSession, notices: str, out_root: str, available_now: bool = True) -> StreamingQuery:
-    """Start (or resume) the ingest of announced exports, one per micro-batch, each read by as many tasks as it needs."""
+    """Start (or resume) the ingest of announced exports, one per micro-batch.
+
+    The events of an export often lie together in a few places of their table,
+    which few tasks read. They are dealt out by time first, so that all tasks
+    share the cleaning, writing and counting.
+    """
     layout = StreamLayout(out_root)
     process = _process_batch(layout, "source_file")
 
     def handle(events: DataFrame, source: str, number: int) -> None:
-        process(events, number)
+        process(events.repartition("event_time"), number)
 
     return start_deliveries(spark, notices, layout.checkpoint, handle, available_now=available_now)
 

@@ -120,3 +120,19 @@ def test_an_export_of_many_files_is_ingested_in_one_batch(spark, sf0001, tmp_pat
     written = spark.read.parquet(f"{tmp_path}/clean_events")
     assert written.count() == clean_events(events).count()
     assert written.select("source", "batch").distinct().count() == written.select("source").distinct().count()
+
+
+def test_an_export_in_one_file_is_written_by_many_tasks(spark, sf0001, tmp_path):
+    events = spark.read.parquet(f"{sf0001}/shop_events.parquet")
+    events.coalesce(1).write.parquet(f"{tmp_path}/shop_events.parquet")
+    announce_exports(spark, str(tmp_path), f"{tmp_path}/notices")
+    # Rows this few would otherwise be put together again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        start_delivered_ingest(spark, f"{tmp_path}/notices", str(tmp_path)).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    written = spark.read.parquet(f"{tmp_path}/clean_events")
+    files = written.select("source", F.input_file_name().alias("file")).distinct().groupBy("source").count()
+    assert files.agg(F.min("count")).first()[0] > 1
+    assert written.count() == clean_events(events).count()
